@@ -83,7 +83,7 @@ def advance_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the decoded log: one row per log position.
-DECODED_LOG_SQL = r"""
+DECODED_RECORDS_SQL = r"""
 WITH raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp" AS record_ts, key, value FROM event_log
 ), txt AS (
@@ -127,7 +127,7 @@ FROM d
 
 # Reference SQL: first valid record per event id, with its branch.
 ROUTED_EVENTS_SQL = r"""
-WITH dl AS (""" + DECODED_LOG_SQL + r"""),
+WITH dl AS (""" + DECODED_RECORDS_SQL + r"""),
 dd AS (
   SELECT * FROM dl WHERE error IS NULL
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY record_ts, topic, "partition", "offset") = 1
@@ -140,7 +140,7 @@ FROM dd
 """
 
 DECODE_EVENT_LOG_SQL = ("SELECT topic, \"partition\", \"offset\", key, event_id, event_type, event_time, "
-                        "message_status, retry_count, max_retries, error FROM (" + DECODED_LOG_SQL + ")")
+                        "message_status, retry_count, max_retries, error FROM (" + DECODED_RECORDS_SQL + ")")
 
 DEDUP_EVENTS_SQL = ("SELECT event_id, topic, \"partition\", \"offset\", event_type FROM ("
                     + ROUTED_EVENTS_SQL + ")")
@@ -154,7 +154,7 @@ SELECT topic AS original_topic, "partition" AS original_partition, "offset" AS o
        WHEN event_type LIKE '%\_DELETED' ESCAPE '\' THEN 'unsupported_delete'
        WHEN topic IN ('legal-law-events','legal-content-events','legal-article-events')
             AND coalesce(json_extract_string(data, '$.law_id'), '') = '' THEN 'missing_law_id' END AS error_code
-FROM (""" + DECODED_LOG_SQL + r""")
+FROM (""" + DECODED_RECORDS_SQL + r""")
 WHERE topic IN ('legal-law-events','legal-content-events','legal-article-events','legal-batch-status',
                 'legal-notifications') AND error_code IS NOT NULL
 """
@@ -175,7 +175,7 @@ SELECT (SELECT count(*) FROM p) AS processed,
 
 ADVANCE_RETRIES_SQL = r"""
 WITH f AS (
-  SELECT * FROM (""" + DECODED_LOG_SQL + r""") WHERE error IS NULL AND message_status = 'FAILED'
+  SELECT * FROM (""" + DECODED_RECORDS_SQL + r""") WHERE error IS NULL AND message_status = 'FAILED'
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY record_ts, topic, "partition", "offset") = 1
 )
 SELECT event_id, retry_count, max_retries, retry_count < max_retries AS retryable,

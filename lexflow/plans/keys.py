@@ -63,8 +63,8 @@ def _h(expr: str) -> str:
 
 
 def _topic_sql(topics: str) -> str:
-    from .events import DECODED_LOG_SQL
-    return (r"""SELECT * FROM (""" + DECODED_LOG_SQL + r""") WHERE error IS NULL AND topic IN (""" + topics + r""")
+    from .events import DECODED_RECORDS_SQL
+    return (r"""SELECT * FROM (""" + DECODED_RECORDS_SQL + r""") WHERE error IS NULL AND topic IN (""" + topics + r""")
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY record_ts, topic, "partition", "offset") = 1""")
 
 
