@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbering import number_rows
+
 JOB_TYPES = ["FULL_SYNC", "INCREMENTAL_SYNC", "VALIDATION"]
 JOB_STATUSES = ["PENDING", "RUNNING", "SUCCESS", "FAILED"]
 DEFAULT_JOB_TYPE = "INCREMENTAL_SYNC"
@@ -90,10 +92,9 @@ def recent_jobs(jobs: DataFrame, limit: int = 20) -> DataFrame:
 def failed_jobs(jobs: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     since = F.to_timestamp(F.date_sub(F.to_date(F.lit(as_of).cast("timestamp")), days))
     failed = jobs.filter((F.col("status") == "FAILED") & (F.col("start_time") >= since))
-    w = Window.orderBy(F.col("start_time").desc(), "job_id")
-    # Failed jobs in a bounded look-back window: numbered after the filter.
-    return failed.select(F.row_number().over(w).cast("int").alias("rank"), "job_id", "job_type", "start_time",
-                         "error_count", "error_details")
+    ranked = number_rows(failed, [F.col("start_time").desc(), F.col("job_id")], "rank")
+    return ranked.select(F.col("rank").cast("int"), "job_id", "job_type", "start_time", "error_count",
+                         "error_details")
 
 
 def plan_replays(updates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ..functions.numbering import number_rows
 from ..operators import changes as chg
 from ..operators import upserts as up
 from ..tables import load
@@ -108,9 +109,8 @@ def batch_lookup_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = (load(spark, data_dir, "api_responses")
                 .filter((F.col("endpoint") == "content") & F.col("request_law_id").isNotNull())
                 .select("fetch_id", F.col("request_law_id").alias("law_id")))
-    # Request numbers come from a global order of fetch ids; a range-partitioned sort
-    # keeps it distributed and row_number runs only over the numbered result.
-    numbered = requests.withColumn("request_no", F.row_number().over(Window.orderBy("fetch_id")).cast("long"))
+    # Request numbers follow the global order of fetch ids, numbered per range partition.
+    numbered = number_rows(requests, ["fetch_id"], "request_no")
     joined = numbered.join(content.withColumn("found", F.lit(True)), "law_id", "left")
     return joined.select(
         "fetch_id", "request_no", "law_id", F.coalesce("found", F.lit(False)).alias("found"),
