@@ -33,6 +33,16 @@ def derived_event_id(topic: Column, partition: Column, offset: Column) -> Column
     return F.concat_ws(":", F.lit("rec"), topic, partition.cast("string"), offset.cast("string"))
 
 
+def parsed_once(df: DataFrame, parse: Column, name: str) -> DataFrame:
+    """Add ``name`` = ``parse`` so that it is evaluated once per row.
+
+    The value comes out of a one-row generator; filters on columns derived from
+    it are then not pushed beneath the parse, which would inline the JSON parse
+    into every reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse.alias(name)))))
+
+
 def decode_envelopes(log: DataFrame) -> DataFrame:
     """One row per input record with its envelope decoded and an ``error`` code.
 
@@ -44,11 +54,10 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
     their position, key and raw value.
     """
     value_text = F.col("value").cast("string")
-    env = F.from_json(value_text, _ENVELOPE)
-    df = log.select(
+    df = parsed_once(log.select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
-        F.col("key").cast("string").alias("key"), value_text.alias("value_text"), env.alias("env"),
-    )
+        F.col("key").cast("string").alias("key"), value_text.alias("value_text"),
+    ), F.from_json("value_text", _ENVELOPE), "env")
 
     def has(k: str) -> Column:
         return F.map_contains_key("env", k)
@@ -131,7 +140,7 @@ def route_events(events: DataFrame) -> DataFrame:
 
 def with_payload(events: DataFrame) -> DataFrame:
     """Parse ``data`` into the declared payload struct ``p``."""
-    return events.withColumn("p", F.from_json("data", PAYLOAD))
+    return parsed_once(events, F.from_json("data", PAYLOAD), "p")
 
 
 def blank(c: Column) -> Column:
