@@ -109,17 +109,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def first_per_event(decoded: DataFrame, valid: Column | None = None) -> DataFrame:
+def first_per_event(decoded: DataFrame, valid: Column | None = None,
+                    payload_topics: list[str] | None = None) -> DataFrame:
     """The first record of each event id by (record time, topic, partition, offset).
 
     Only rows where ``valid`` holds (default: no decode error) take part. The
-    plan is a hash aggregate on ``event_id`` with map-side partial aggregation,
-    so repeated copies collapse before the shuffle.
+    plan is one aggregate on ``event_id`` with map-side partial aggregation, so
+    repeated copies collapse before the shuffle. The raw value text is not
+    carried, and with ``payload_topics`` only those topics keep their payload,
+    so the shuffle moves only what later steps read; every topic still takes
+    part in the ordering, so an id's first record is the same either way.
     """
     cond = F.col("error").isNull() if valid is None else valid
-    rest = [c for c in decoded.columns if c != "event_id"]
+    df = decoded.drop("value_text")
+    if payload_topics is not None:
+        df = df.withColumn("data", F.when(F.col("topic").isin(payload_topics), F.col("data")))
+    rest = [c for c in df.columns if c != "event_id"]
     order = F.struct(*RECORD_ORDER)
-    return (decoded.filter(cond)
+    return (df.filter(cond)
             .groupBy("event_id")
             .agg(F.min_by(F.struct(*rest), order).alias("r"))
             .select("event_id", "r.*"))

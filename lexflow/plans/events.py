@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import envelopes as env
-from ..schemas import TOPIC_ROUTES
+from ..schemas import CONSUMED_TOPICS, TOPIC_ROUTES
 from ..tables import load
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -17,14 +17,14 @@ def decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.decode_envelopes(load(spark, data_dir, "event_log").select(*LOG_COLUMNS))
 
 
-def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first valid record of each event id."""
-    return env.first_per_event(decoded_log(spark, data_dir))
+def deduplicated(spark: SparkSession, data_dir: str, payload_topics: list[str] | None = None) -> DataFrame:
+    """The first valid record of each event id (payloads kept for ``payload_topics``, default all)."""
+    return env.first_per_event(decoded_log(spark, data_dir), payload_topics=payload_topics)
 
 
-def routed(spark: SparkSession, data_dir: str) -> DataFrame:
+def routed(spark: SparkSession, data_dir: str, payload_topics: list[str] | None = None) -> DataFrame:
     """Deduplicated events with their branch."""
-    return env.route_events(deduplicated(spark, data_dir))
+    return env.route_events(deduplicated(spark, data_dir, payload_topics))
 
 
 def decode_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def decode_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid record per event id, across all topics."""
-    return deduplicated(spark, data_dir).select("event_id", "topic", "partition", "offset", "event_type")
+    return deduplicated(spark, data_dir, []).select("event_id", "topic", "partition", "offset", "event_type")
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deduplicated event and the branch it goes to."""
-    return routed(spark, data_dir).select("event_id", "topic", "event_type", "route")
+    return routed(spark, data_dir, []).select("event_id", "topic", "event_type", "route")
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def ingest_counts(events: DataFrame, letters: DataFrame) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters of one ingestion run over the whole log."""
-    return ingest_counts(routed(spark, data_dir), env.dead_letters(decoded_log(spark, data_dir)))
+    return ingest_counts(routed(spark, data_dir, CONSUMED_TOPICS), env.dead_letters(decoded_log(spark, data_dir)))
 
 
 def advance_retries(spark: SparkSession, data_dir: str) -> DataFrame:

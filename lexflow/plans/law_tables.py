@@ -9,44 +9,62 @@ from pyspark.sql import functions as F
 from ..functions.numbering import number_rows
 from ..operators import changes as chg
 from ..operators import upserts as up
+from ..schemas import ARTICLE_TOPIC, CONSUMED_TOPICS, CONTENT_TOPIC, LAW_TOPIC
 from ..tables import load
 from .events import ROUTED_EVENTS_SQL, routed
 
 
 def replayed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(law_list, law_content, law_articles): the stored laws and empty content and
-    article tables with the whole event log applied."""
-    events = routed(spark, data_dir)
+    article tables with the whole event log applied (one shared deduplication)."""
+    events = routed(spark, data_dir, CONSUMED_TOPICS)
     law_list = up.upsert_laws(load(spark, data_dir, "laws"), chg.law_changes(events))
     content = up.upsert_contents(up.empty_content(spark), chg.content_changes(events))
     articles = up.upsert_articles(up.empty_articles(spark), chg.article_changes(events))
     return law_list, content, articles
 
 
+def replayed_law_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The law list after the log; only law payloads pass the dedup shuffle."""
+    return up.upsert_laws(load(spark, data_dir, "laws"), chg.law_changes(routed(spark, data_dir, [LAW_TOPIC])))
+
+
+def replayed_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content table after the log; only content payloads pass the dedup shuffle."""
+    return up.upsert_contents(up.empty_content(spark),
+                              chg.content_changes(routed(spark, data_dir, [CONTENT_TOPIC])))
+
+
+def replayed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article table after the log; only article payloads pass the dedup shuffle."""
+    return up.upsert_articles(up.empty_articles(spark),
+                              chg.article_changes(routed(spark, data_dir, [ARTICLE_TOPIC])))
+
+
 LAW_OUTPUT = ["law_id", "law_name_korean", "law_abbr_name", "promulgation_date", "enforcement_date",
               "ministry_name", "ministry_code", "law_type_name", "revision_type"]
 
 
 def upsert_laws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The law list after applying every law event to the stored laws."""
-    return replayed_tables(spark, data_dir)[0].select(*LAW_OUTPUT)
+    return replayed_law_list(spark, data_dir).select(*LAW_OUTPUT)
 
 
 def upsert_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content table built from content events, last write wins per law."""
-    return replayed_tables(spark, data_dir)[1].select(
+    return replayed_content(spark, data_dir).select(
         "law_id", "law_name_korean", "article_content", "enforcement_date", "promulgation_date")
 
 
 def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table built from article events, last write wins per law and article."""
-    return replayed_tables(spark, data_dir)[2].select(
+    return replayed_articles(spark, data_dir).select(
         "law_key", "article_no", "law_id", "article_title", "article_content")
 
 
 def laws_per_ministry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laws per ministry and the latest enforcement date, after replaying the law events."""
-    laws = replayed_tables(spark, data_dir)[0]
+    laws = replayed_law_list(spark, data_dir)
     return laws.groupBy("ministry_name").agg(
         F.count("*").alias("law_count"), F.max("enforcement_date").alias("latest_enforcement_date"))
 
@@ -82,7 +100,7 @@ def lookup_laws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def law_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content rows of requested laws with their position in article, paragraph, item order."""
-    content = replayed_tables(spark, data_dir)[1]
+    content = replayed_content(spark, data_dir)
     rows = content.join(_requested(spark, data_dir, "content"), "law_id", "left_semi")
     w = Window.partitionBy("law_id").orderBy(F.col("article_no").asc_nulls_first(),
                                              F.col("paragraph_no").asc_nulls_first(),
@@ -93,7 +111,7 @@ def law_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def law_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article rows of requested laws in text order of article number."""
-    articles = replayed_tables(spark, data_dir)[2]
+    articles = replayed_articles(spark, data_dir)
     req = _requested(spark, data_dir, "articles").withColumnRenamed("law_id", "law_key")
     rows = articles.join(req, "law_key", "left_semi")
     w = Window.partitionBy("law_key").orderBy("article_no", F.col("paragraph_no").asc_nulls_first(),
@@ -105,7 +123,7 @@ def law_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_lookup_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per content request, in request order; a miss gives an error row."""
-    content = replayed_tables(spark, data_dir)[1].select("law_id", "law_name_korean", "article_content")
+    content = replayed_content(spark, data_dir).select("law_id", "law_name_korean", "article_content")
     requests = (load(spark, data_dir, "api_responses")
                 .filter((F.col("endpoint") == "content") & F.col("request_law_id").isNotNull())
                 .select("fetch_id", F.col("request_law_id").alias("law_id")))

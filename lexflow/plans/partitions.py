@@ -83,7 +83,8 @@ def _counts(spark, pairs):
 
 def compare_key_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance of plain law-id keys against the composite record keys, per topic, with a mean row."""
-    ev = env.with_payload(routed(spark, data_dir).filter(F.col("route").isin("law", "content", "article")))
+    ev = env.with_payload(routed(spark, data_dir, CONSUMED_TOPICS)
+                          .filter(F.col("route").isin("law", "content", "article")))
     p = F.col("p")
     plain = ev.select("topic", F.when(F.col("route") == "article", p["law_master_no"])
                       .otherwise(p["law_id"]).alias("key"))

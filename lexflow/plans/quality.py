@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts, quality
 from ..operators import envelopes as env
+from ..schemas import LAW_TOPIC, NOTIFICATION_TOPIC
 from ..tables import load
 from .events import ROUTED_EVENTS_SQL, routed
 from .jobs import REPORT_AS_OF
 
 
 def _law_events(spark, data_dir):
-    return env.with_payload(routed(spark, data_dir).filter(F.col("route") == "law"))
+    return env.with_payload(routed(spark, data_dir, [LAW_TOPIC]).filter(F.col("route") == "law"))
 
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def freshness(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, max
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows for notification events addressed to chat."""
-    notes = env.with_payload(routed(spark, data_dir).filter(F.col("route") == "notification"))
+    notes = env.with_payload(routed(spark, data_dir, [NOTIFICATION_TOPIC]).filter(F.col("route") == "notification"))
     return alerts.route_alerts(notes)
 
 
