@@ -22,3 +22,15 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str) -> DataFram
     return (s.join(F.broadcast(starts), "_pid")
             .withColumn(name, F.col("_base") + F.col("_local") + 1)
             .drop("_pid", "_local", "_base"))
+
+
+def number_within(df: DataFrame, group: list[str], order: list[Column | str], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row inside its ``group`` by ``order``.
+
+    The global row number minus the group's first row number, so a group with a
+    large share of the rows is still numbered by many tasks (no per-group window).
+    """
+    numbered = number_rows(df, [*group, *order], "_g")
+    first = numbered.groupBy(*group).agg(F.min("_g").alias("_g0"))
+    return (numbered.join(first, [numbered[g].eqNullSafe(first[g]) for g in group])
+            .select(numbered["*"], (F.col("_g") - F.col("_g0") + 1).alias(name)).drop("_g"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbering import number_rows
+from ..functions.numbering import number_rows, number_within
 
 JOB_TYPES = ["FULL_SYNC", "INCREMENTAL_SYNC", "VALIDATION"]
 JOB_STATUSES = ["PENDING", "RUNNING", "SUCCESS", "FAILED"]
@@ -99,14 +99,13 @@ def failed_jobs(jobs: DataFrame, as_of: str, days: int = 7) -> DataFrame:
 
 def plan_replays(updates: DataFrame) -> DataFrame:
     """Replay decision and time for each failure, by attempt number and error class."""
-    failed = updates.filter(F.col("status") == "FAILED")
-    w = Window.partitionBy("job_id").orderBy("updated_at", "update_id")
+    failed = number_within(updates.filter(F.col("status") == "FAILED"), ["job_id"], ["updated_at", "update_id"], "_n")
     error_class = F.when(F.col("error_details").isNotNull(),
                          F.trim(F.split(F.col("error_details"), ":", 2)[0]))
     replay = (F.col("attempt") < MAX_ATTEMPTS) & F.coalesce(F.col("error_class").isin(RETRYABLE_ERRORS),
                                                             F.lit(False))
     delay = F.least(F.lit(BASE_DELAY_SECONDS) * F.pow(F.lit(2), F.col("attempt")), F.lit(MAX_DELAY_SECONDS))
-    return (failed.withColumn("attempt", (F.row_number().over(w) - 1).cast("int"))
+    return (failed.withColumn("attempt", (F.col("_n") - 1).cast("int"))
             .withColumn("error_class", error_class)
             .withColumn("replay", replay)
             .withColumn("delay_seconds", F.when(F.col("replay"), delay).cast("long"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbering import number_rows
@@ -102,6 +101,8 @@ def law_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content rows of requested laws with their position in article, paragraph, item order."""
     content = replayed_content(spark, data_dir)
     rows = content.join(_requested(spark, data_dir, "content"), "law_id", "left_semi")
+    # The table key bounds each law's rows (one per article, paragraph and item),
+    # so a window per law stays small however skewed the change log is.
     w = Window.partitionBy("law_id").orderBy(F.col("article_no").asc_nulls_first(),
                                              F.col("paragraph_no").asc_nulls_first(),
                                              F.col("item_no").asc_nulls_first(), "article_content")
@@ -114,6 +115,7 @@ def law_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = replayed_articles(spark, data_dir)
     req = _requested(spark, data_dir, "articles").withColumnRenamed("law_id", "law_key")
     rows = articles.join(req, "law_key", "left_semi")
+    # One row per article number of a law: the window per law is bounded by the key.
     w = Window.partitionBy("law_key").orderBy("article_no", F.col("paragraph_no").asc_nulls_first(),
                                               F.col("item_no").asc_nulls_first(),
                                               F.col("subitem_no").asc_nulls_first())
