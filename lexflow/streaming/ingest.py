@@ -78,6 +78,18 @@ def process_batch(paths: IngestPaths, consumer_group: str):
     return run
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep dedup state in RocksDB (on local disk, backed up to the checkpoint) unless the
+    session names another provider; the in-memory default would hold every seen id on the heap."""
+    current = spark.conf.get(STATE_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern: str | None = None,
                max_files_per_trigger: int | None = None, consumer_group: str = "legal-ingest",
                dedup_watermark: str | None = None, extra_stream: DataFrame | None = None) -> None:
@@ -87,6 +99,7 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     time; without it deduplication is exact and its state keeps every id.
     """
     paths = IngestPaths(out_dir)
+    use_rocksdb_state(spark)
     stream = stream_event_log(spark, log_folder, file_pattern, max_files_per_trigger=max_files_per_trigger)
     if extra_stream is not None:
         stream = stream.unionByName(extra_stream)
