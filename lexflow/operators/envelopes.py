@@ -65,7 +65,9 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
     def field(k: str) -> Column:
         return F.col("env")[k]
 
-    parsed_ts = parse_iso_timestamp(field("timestamp"))
+    # The parsed time and the error code are computed once, in their own projections,
+    # and referenced by name below, which keeps the generated code small.
+    df = df.withColumn("_ts", parse_iso_timestamp(field("timestamp")))
     error = (
         F.when(F.col("value_text").isNull(), "null_value")
         .when(F.col("env").isNull(), "bad_json")
@@ -74,9 +76,10 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
         .when(has("message_status")
               & (field("message_status").isNull() | ~field("message_status").isin(MESSAGE_STATUSES)),
               "unknown_status")
-        .when(has("timestamp") & parsed_ts.isNull(), "bad_timestamp")
+        .when(has("timestamp") & F.col("_ts").isNull(), "bad_timestamp")
     )
-    ok = error.isNull()
+    df = df.withColumn("error", error)
+    ok = F.col("error").isNull()
 
     def decoded(c: Column) -> Column:
         return F.when(ok, c)
@@ -91,7 +94,7 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "record_ts", "key", "value_text",
         decoded(event_id).alias("event_id"),
         decoded(with_default("event_type", DEFAULT_EVENT_TYPE)).alias("event_type"),
-        decoded(F.when(has("timestamp"), parsed_ts).otherwise(F.col("record_ts"))).alias("event_time"),
+        decoded(F.when(has("timestamp"), F.col("_ts")).otherwise(F.col("record_ts"))).alias("event_time"),
         decoded(with_default("message_status", DEFAULT_STATUS)).alias("message_status"),
         decoded(with_default("retry_count", DEFAULT_RETRY_COUNT, "int")).alias("retry_count"),
         decoded(with_default("max_retries", DEFAULT_MAX_RETRIES, "int")).alias("max_retries"),
@@ -100,7 +103,7 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
         decoded(field("correlation_id")).alias("correlation_id"),
         decoded(field("causation_id")).alias("causation_id"),
         decoded(field("data")).alias("data"),
-        error.alias("error"),
+        "error",
     )
 
 
