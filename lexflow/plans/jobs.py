@@ -9,7 +9,7 @@ from ..operators import alerts, events, jobs
 from ..operators import upserts as up
 from ..tables import load
 
-# Reference time of the reports; the tables cover 2026-01-01 to 2026-03-31.
+# Default "as of" time of the time-window reports (start of the day after the reporting quarter).
 REPORT_AS_OF = "2026-04-01 00:00:00"
 
 
