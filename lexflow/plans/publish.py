@@ -8,7 +8,7 @@ when that row says the gate passed, and keep the old tables otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import upserts as up
@@ -72,31 +72,63 @@ def publication_gate(spark: SparkSession, data_dir: str, threshold: float = GATE
     return gate(_totals(active_copy(spark, data_dir)), _totals(replayed_tables(spark, data_dir)), threshold)
 
 
-def current_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The latest publication state row (empty before the first publication)."""
+def _state(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        st = spark.read.parquet(state_path)
+        return spark.read.parquet(f"{root}/publication_state")
     except Exception:
-        return spark.createDataFrame([], "active_color string, tables_path string, published_at timestamp")
-    return st.agg(F.max_by(F.struct("*"), F.struct("published_at", "run_id")).alias("s")).select("s.*")
+        return None
+
+
+def current_state(spark: SparkSession, root: str) -> Row | None:
+    """The latest publication state row (None before the first publication)."""
+    st = _state(spark, root)
+    if st is None:
+        return None
+    return st.agg(F.max_by(F.struct("*"), "version").alias("s")).first()["s"]
+
+
+def active_colour(spark: SparkSession, root: str) -> str:
+    """The colour readers use now: the latest state row's, or BLUE before any publication."""
+    st = current_state(spark, root)
+    return st["active_color"] if st is not None else DEFAULT_ACTIVE
+
+
+def active_tables(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The law tables readers should use: those of the latest state row that passed the
+    gate (None before the first passing publication). A failed run never changes this."""
+    st = _state(spark, root)
+    if st is None:
+        return None
+    path = st.filter(F.col("validation") == "VALID").agg(F.max_by("tables_path", "version")).first()[0]
+    if path is None:
+        return None
+    return {n: spark.read.parquet(f"{path}/{n}") for n in TABLE_KEYS}
 
 
 def publish(spark: SparkSession, root: str, run_id: str, standby_tables, active_total: DataFrame,
-            as_of: str, active_before: str = DEFAULT_ACTIVE, threshold: float = GATE_THRESHOLD) -> DataFrame:
-    """Gate the written standby copy and append the state row that flips (or keeps) the pointer."""
+            as_of: str, active_before: str | None = None, threshold: float = GATE_THRESHOLD) -> DataFrame:
+    """Gate the written standby copy and append the state row that flips (or keeps) the pointer.
+
+    The row is written last; until then readers keep resolving the previous tables.
+    """
+    previous = current_state(spark, root)
+    version = 1 if previous is None else previous["version"] + 1
+    if active_before is None:
+        active_before = previous["active_color"] if previous is not None else DEFAULT_ACTIVE
     standby_color = COLOURS[1] if active_before == COLOURS[0] else COLOURS[0]
     verdict = gate(active_total, _totals(standby_tables), threshold)
     row = verdict.select(
-        F.lit(run_id).alias("run_id"), F.lit(active_before).alias("active_before"),
+        F.lit(version).cast("long").alias("version"), F.lit(run_id).alias("run_id"),
+        F.lit(active_before).alias("active_before"),
         F.when(F.col("passed"), F.lit(standby_color)).otherwise(F.lit(active_before)).alias("active_after"),
         F.when(F.col("passed"), F.lit(standby_color)).otherwise(F.lit(active_before)).alias("active_color"),
-        F.lit(f"{root}/{run_id}/standby").alias("standby_path"),
+        F.lit(f"{root}/{run_id}/standby").alias("tables_path"),
         "active_total", "standby_total",
         F.when(F.col("passed"), "VALID").otherwise("INVALID").alias("validation"),
         F.when(F.col("passed"), "COMPLETED").otherwise("FAILED").alias("sync_status"),
         F.lit(as_of).cast("timestamp").alias("published_at"))
     row.write.mode("append").parquet(f"{root}/publication_state")
-    return (spark.read.parquet(f"{root}/publication_state").filter(F.col("run_id") == run_id)
+    return (spark.read.parquet(f"{root}/publication_state").filter(F.col("version") == version)
             .select("active_before", "active_after", "active_total", "standby_total", "validation", "sync_status"))
 
 

@@ -87,3 +87,25 @@ def test_document_json_round_trip(spark):
     rows = io.document_json_io(spark, d, out_dir=tempfile.mkdtemp(prefix="json-test-") + "/docs").collect()
     assert len(rows) == pq.read_table(f"{d}/source_documents.parquet").num_rows
     assert all(r["same"] for r in rows)
+
+
+def test_readers_follow_the_last_passing_publication(spark):
+    from lexflow.plans.publish import active_colour, active_tables
+    d = os.path.join(data_root(), "sf0.001")
+    root = tempfile.mkdtemp(prefix="publish-test-")
+    tables = law_tables.replayed_tables(spark, d)
+    active = _totals(active_copy(spark, d))
+    assert active_tables(spark, root) is None and active_colour(spark, root) == "BLUE"
+    first = publish(spark, root, "r1", stage(tables, f"{root}/r1/standby", spark), active, "2026-04-01").first()
+    assert (first["active_before"], first["active_after"]) == ("BLUE", "GREEN")
+    n_first = active_tables(spark, root)["law_list"].count()
+    failed = publish(spark, root, "r2", stage(tables, f"{root}/r2/standby", spark), active, "2026-04-01",
+                     threshold=1000.0).first()
+    assert (failed["active_before"], failed["active_after"]) == ("GREEN", "GREEN")
+    assert active_colour(spark, root) == "GREEN"
+    assert active_tables(spark, root)["law_list"].inputFiles()[0].startswith(f"file:{root}/r1/") or \
+        f"{root}/r1/" in active_tables(spark, root)["law_list"].inputFiles()[0]
+    assert active_tables(spark, root)["law_list"].count() == n_first
+    second = publish(spark, root, "r3", stage(tables, f"{root}/r3/standby", spark), active, "2026-04-01").first()
+    assert (second["active_before"], second["active_after"]) == ("GREEN", "BLUE")
+    assert f"{root}/r3/" in active_tables(spark, root)["law_list"].inputFiles()[0]
