@@ -218,6 +218,20 @@ def encode_envelopes(events: DataFrame) -> DataFrame:
     return events.withColumn("h", header).withColumn("value_text", body).drop("h")
 
 
+def envelope_value(event_type: Column, event_id: Column, event_time: Column, source: Column,
+                   correlation_id: Column, data: Column, version: str = "1.0") -> Column:
+    """A new envelope's JSON: PENDING, no retries yet, nulls kept, payload struct as an object."""
+    header = F.to_json(F.struct(
+        event_id.alias("event_id"), event_type.alias("event_type"),
+        F.date_format(event_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        source.alias("source"), F.lit(version).alias("version"), correlation_id.alias("correlation_id"),
+        F.lit(None).cast("string").alias("causation_id"), F.lit(DEFAULT_STATUS).alias("message_status"),
+        F.lit(DEFAULT_RETRY_COUNT).alias("retry_count"), F.lit(DEFAULT_MAX_RETRIES).alias("max_retries")),
+        {"ignoreNullFields": "false"})
+    return F.concat(F.regexp_replace(header, r"\}$", ""), F.lit(',"data":'),
+                    F.to_json(data, {"ignoreNullFields": "false"}), F.lit("}"))
+
+
 def advance_retries(decoded: DataFrame) -> DataFrame:
     """For failed events: whether a retry is allowed, and the next count and status."""
     failed = first_per_event(decoded, F.col("error").isNull() & (F.col("message_status") == "FAILED"))

@@ -34,6 +34,30 @@ def build_article_events(docs: DataFrame) -> DataFrame:
         "articles")
 
 
+def law_event_data(law_id: Column, master_no: Column, name: Column, day: Column, law_type: Column,
+                   ministry: Column) -> Column:
+    """Payload of a LAW_UPDATED event: both dates are the run day, revision type "new"."""
+    return F.struct(law_id.alias("law_id"), master_no.alias("law_master_no"), name.alias("law_name"),
+                    day.alias("enforcement_date"), day.alias("promulgation_date"), law_type.alias("law_type"),
+                    ministry.alias("ministry_name"), F.lit(NEW_REVISION).alias("revision_type"))
+
+
+def content_event_data(law_id: Column, name: Column, content: Column, day: Column, law_type: Column,
+                       article_count: Column) -> Column:
+    """Payload of a CONTENT_UPDATED event; ``content_size`` is the text's length, null when 0."""
+    size = F.char_length(content)
+    return F.struct(law_id.alias("law_id"), name.alias("law_name"), content.alias("content"),
+                    day.alias("enforcement_date"), law_type.alias("law_type"), article_count.alias("article_count"),
+                    F.when(size > 0, size).cast("int").alias("content_size"))
+
+
+def article_event_data(law_id: Column, master_no: Column, articles: Column) -> Column:
+    """Payload of an ARTICLE_UPDATED event: the articles, their count and the first number (0 if none)."""
+    return F.struct(law_id.alias("law_id"), master_no.alias("law_master_no"), articles.alias("articles"),
+                    F.coalesce(F.size(articles), F.lit(0)).cast("int").alias("article_count"),
+                    F.coalesce(articles[0]["article_no"], F.lit(0)).cast("int").alias("article_no"))
+
+
 # Job statuses that produce a batch event, and the event each produces.
 BATCH_EVENT_OF_STATUS = {"RUNNING": "BATCH_STARTED", "SUCCESS": "BATCH_COMPLETED", "FAILED": "BATCH_FAILED"}
 

@@ -29,15 +29,8 @@ def _uuid_like(text: Column) -> Column:
 
 
 def _envelope(event_type: Column, event_id: Column, event_time: Column, correlation: Column, data: Column) -> Column:
-    header = F.to_json(F.struct(
-        event_id.alias("event_id"), event_type.alias("event_type"),
-        F.date_format(event_time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-        F.lit(PRODUCER).alias("source"), F.lit(ENVELOPE_VERSION).alias("version"),
-        correlation.alias("correlation_id"), F.lit(None).cast("string").alias("causation_id"),
-        F.lit("PENDING").alias("message_status"), F.lit(0).alias("retry_count"), F.lit(3).alias("max_retries")),
-        {"ignoreNullFields": "false"})
-    return F.concat(F.regexp_replace(header, r"\}$", ""), F.lit(',"data":'),
-                    F.to_json(data, {"ignoreNullFields": "false"}), F.lit("}"))
+    return env.envelope_value(event_type, event_id, event_time, F.lit(PRODUCER), correlation, data,
+                              ENVELOPE_VERSION)
 
 
 def produce_events(docs: DataFrame, run_id: str, limit: int = payloads.MESSAGE_LIMIT) -> DataFrame:
@@ -61,15 +54,11 @@ def produce_events(docs: DataFrame, run_id: str, limit: int = payloads.MESSAGE_L
     def eid(topic: str) -> Column:
         return _uuid_like(F.concat_ws("|", F.col("doc_id"), F.col("acquired_at").cast("string"), F.lit(topic)))
 
-    law_data = F.struct(F.col("law_id"), "law_master_no", F.col("title").alias("law_name"),
-                        F.col("day").alias("enforcement_date"), F.col("day").alias("promulgation_date"),
-                        F.col("doc_type").alias("law_type"), F.col("source").alias("ministry_name"),
-                        F.lit(ev_ops.NEW_REVISION).alias("revision_type"))
-    content_data = F.struct(F.col("law_id"), F.col("title").alias("law_name"), "content",
-                            F.col("day").alias("enforcement_date"), F.col("doc_type").alias("law_type"),
-                            "article_count", "content_size")
-    article_data = F.struct(F.col("law_id"), "law_master_no", "articles", "article_count",
-                            F.col("first_no").alias("article_no"))
+    law_data = ev_ops.law_event_data(F.col("law_id"), F.col("law_master_no"), F.col("title"), F.col("day"),
+                                     F.col("doc_type"), F.col("source"))
+    content_data = ev_ops.content_event_data(F.col("law_id"), F.col("title"), F.col("content"), F.col("day"),
+                                             F.col("doc_type"), F.col("article_count"))
+    article_data = ev_ops.article_event_data(F.col("law_id"), F.col("law_master_no"), F.col("articles"))
     common = ["doc_id", "acquired_at", "law_id", "law_master_no", "content_size", "article_count"]
     law = base.select(*common, F.lit(LAW_TOPIC).alias("topic"), F.lit("LAW_UPDATED").alias("event_type"),
                       keys.law_key(F.col("law_id"), F.lit(None).cast("string"), F.col("acquired_at"),
@@ -137,13 +126,12 @@ def daily_produce_events(spark: SparkSession, data_dir: str, run_date: str | Non
     outcome = "BATCH_COMPLETED" if sent == expected else "BATCH_FAILED"
     event_log.write_event_log(_batch_record(spark, run_id, outcome, F.lit(sent), F.lit(expected - sent), t1, 1),
                               log_path)
-    back = env.with_payload(env.decode_envelopes(written))
-    return back.select(
-        F.col("p.law_id").alias("doc_id"), F.col("record_ts").alias("acquired_at"), "topic", "event_type",
-        F.col("p.law_id").alias("law_id"),
-        F.coalesce(F.col("p.law_master_no"), ev_ops.master_number(F.col("p.law_id"))).alias("law_master_no"),
-        F.col("p.content_size").try_cast("int").alias("content_size"),
-        F.col("p.article_count").try_cast("int").alias("article_count"))
+    # The built events that the written log holds (matched by document, time and topic).
+    back = env.with_payload(env.decode_envelopes(written)).select(
+        F.col("p.law_id").alias("doc_id"), F.col("record_ts").alias("acquired_at"), "topic")
+    return events.join(back, ["doc_id", "acquired_at", "topic"], "left_semi").select(
+        "doc_id", "acquired_at", "topic", "event_type", "law_id", "law_master_no", "content_size",
+        "article_count")
 
 
 def daily_law_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -109,3 +109,24 @@ def test_readers_follow_the_last_passing_publication(spark):
     second = publish(spark, root, "r3", stage(tables, f"{root}/r3/standby", spark), active, "2026-04-01").first()
     assert (second["active_before"], second["active_after"]) == ("GREEN", "BLUE")
     assert f"{root}/r3/" in active_tables(spark, root)["law_list"].inputFiles()[0]
+
+
+def test_daily_producer_writes_keyed_events_and_batch_status(spark):
+    from lexflow.operators import envelopes as env
+    from lexflow.plans import daily
+    from lexflow.sources import event_log
+    d = os.path.join(data_root(), "odd")
+    out = tempfile.mkdtemp(prefix="daily-test-") + "/run"
+    rows = daily.daily_produce_events(spark, d, out_dir=out).collect()
+    docs = pq.read_table(f"{d}/source_documents.parquet").to_pylist()
+    by_topic = {}
+    for r in rows:
+        by_topic[r["topic"]] = by_topic.get(r["topic"], 0) + 1
+    assert by_topic["legal-law-events"] == by_topic["legal-content-events"] <= len(docs)
+    assert by_topic.get("legal-article-events", 0) <= sum(1 for x in docs if x["articles"])
+    log = env.decode_envelopes(event_log.read_written_log(spark, out + "/event_log"))
+    assert log.filter(F.col("error").isNotNull()).count() == 0
+    status = [r["event_type"] for r in log.filter(F.col("topic") == "legal-batch-status").collect()]
+    assert sorted(status) == ["BATCH_COMPLETED", "BATCH_STARTED"]
+    keyed = log.filter(F.col("topic") != "legal-batch-status").filter(F.col("key").isNull()).count()
+    assert keyed == 0
