@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import envelopes as env
@@ -36,11 +36,12 @@ def document_json_io(spark: SparkSession, data_dir: str, out_dir: str | None = N
     back = documents_json.read_documents_json(spark, out)
     cols = [f.name for f in back.schema.fields]
 
-    def fingerprint(df: DataFrame) -> DataFrame:
-        return df.select(*cols, F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("fp"))
+    def fingerprint(df: DataFrame) -> Column:
+        # SHA-256 of the whole row's JSON: the original side shuffles only hashes.
+        return F.sha2(F.to_json(F.struct(*[df[c] for c in cols]), {"ignoreNullFields": "false"}), 256)
 
-    orig = fingerprint(docs.select(*cols)).groupBy("fp").agg(F.count("*").alias("n_orig"))
-    got = fingerprint(back)
+    orig = docs.select(fingerprint(docs).alias("fp")).groupBy("fp").agg(F.count("*").alias("n_orig"))
+    got = back.withColumn("fp", fingerprint(back))
     return (got.join(orig, "fp", "left")
             .select("id", "title", "content", "tags", "acquired_at",
                     F.coalesce(F.col("n_orig").isNotNull(), F.lit(False)).alias("same")))

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from lexflow.plans import io, law_tables
@@ -28,8 +29,9 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_restart_gives_same_tables_as_batch(spark):
-    d = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restart_gives_same_tables_as_batch(spark, folder):
+    d = os.path.join(data_root(), folder)
     scratch = tempfile.mkdtemp(prefix="ingest-test-")
     staged = os.path.join(scratch, "log")
     os.makedirs(staged)
