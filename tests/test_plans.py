@@ -8,7 +8,8 @@ import pytest
 
 from tests.compare import data_root
 
-MODULES = ["events", "law_tables", "jobs", "producer", "keys", "quality", "documents", "partitions", "collect"]
+MODULES = ["events", "law_tables", "jobs", "producer", "keys", "quality", "documents", "partitions", "collect",
+           "monitoring"]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
 
