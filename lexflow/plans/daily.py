@@ -142,7 +142,8 @@ def daily_law_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     daily_produce_events(spark, data_dir, out_dir=produced)
     extra = event_log.stream_event_log(spark, f"{produced}/event_log").select(*event_log.LOG_COLUMNS)
     ingest_dir = f"{root}/run-1/ingest"
-    ingest.run_ingest(spark, data_dir, ingest_dir, file_pattern="event_log.parquet", extra_stream=extra)
+    folder, pattern = event_log.table_stream_location(spark, data_dir)
+    ingest.run_ingest(spark, folder, ingest_dir, file_pattern=pattern, extra_stream=extra)
     laws = load(spark, data_dir, "laws")
     standby = publish.stage(ingest.fold_tables(spark, ingest_dir, laws), f"{root}/run-1/standby", spark)
     return publish.publish(spark, root, "run-1", standby, publish._totals(publish.active_copy(spark, data_dir)), as_of)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import upserts as up
 from ..session import run_location
+from ..sources.event_log import table_stream_location
 from ..streaming import ingest
 from ..tables import load
 from .law_tables import LAW_OUTPUT, UPSERT_LAWS_SQL, count_tables, replayed_tables
@@ -139,7 +140,8 @@ def publish_law_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
     run_id = "run-1"
     laws = load(spark, data_dir, "laws")
     ingest_dir = f"{root}/{run_id}/ingest"
-    ingest.run_ingest(spark, data_dir, ingest_dir, file_pattern="event_log.parquet")
+    folder, pattern = table_stream_location(spark, data_dir)
+    ingest.run_ingest(spark, folder, ingest_dir, file_pattern=pattern)
     standby = stage(ingest.fold_tables(spark, ingest_dir, laws), f"{root}/{run_id}/standby", spark)
     return publish(spark, root, run_id, standby, _totals(active_copy(spark, data_dir)), as_of)
 
@@ -147,7 +149,8 @@ def publish_law_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drain the event log as a stream into the law tables and return the law list."""
     root = out_dir or run_location(spark, "ingest")
-    ingest.run_ingest(spark, data_dir, f"{root}/ingest", file_pattern="event_log.parquet")
+    folder, pattern = table_stream_location(spark, data_dir)
+    ingest.run_ingest(spark, folder, f"{root}/ingest", file_pattern=pattern)
     tables = stage(ingest.fold_tables(spark, f"{root}/ingest", load(spark, data_dir, "laws")),
                    f"{root}/tables", spark)
     return tables[0].select(*LAW_OUTPUT)

@@ -23,6 +23,18 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet", options
     return spark.read.schema(EVENT_LOG).format(fmt).options(**(options or {})).load(path)
 
 
+def table_stream_location(spark: SparkSession, data_dir: str, name: str = "event_log") -> tuple[str, str | None]:
+    """(folder, file pattern) to stream the table ``{data_dir}/{name}.parquet``, which may be one
+    Parquet file or a folder of part files (checked on the cluster's file system)."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"
+
+
 def stream_event_log(spark: SparkSession, folder: str, file_pattern: str | None = None, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """The log as a stream from a folder of files (or Kafka), with a declared schema."""
