@@ -92,9 +92,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern: str | None = None,
                max_files_per_trigger: int | None = None, consumer_group: str = "legal-ingest",
-               dedup_watermark: str | None = None, extra_stream: DataFrame | None = None) -> None:
+               dedup_watermark: str | None = None, extra_stream: DataFrame | None = None) -> dict[str, int]:
     """Drain the available log into ``out_dir`` (trigger availableNow) and stop.
 
+    Returns the input counters observed on the stream in this run: records read (copies
+    included), records that cannot be applied, and micro-batches.
+
     ``dedup_watermark`` (for example ``"7 days"``) bounds the dedup state by record
     time; without it deduplication is exact and its state keeps every id.
     """
@@ -103,7 +106,9 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     stream = stream_event_log(spark, log_folder, file_pattern, max_files_per_trigger=max_files_per_trigger)
     if extra_stream is not None:
         stream = stream.unionByName(extra_stream)
-    decoded = dedup_key(env.decode_envelopes(stream))
+    decoded = dedup_key(env.decode_envelopes(stream)).observe(
+        "ingest_input", F.count(F.lit(1)).alias("records"),
+        F.count_if(~F.col("applicable")).alias("not_applicable"))
     if dedup_watermark:
         decoded = decoded.withWatermark("record_ts", dedup_watermark).dropDuplicatesWithinWatermark(["dedup_key"])
     else:
@@ -111,6 +116,14 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     q = (decoded.writeStream.foreachBatch(process_batch(paths, consumer_group))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    totals = {"records": 0, "not_applicable": 0, "batches": 0}
+    for progress in q.recentProgress:
+        m = (progress.observedMetrics or {}).get("ingest_input")
+        if m is not None:
+            totals["records"] += m["records"]
+            totals["not_applicable"] += m["not_applicable"]
+            totals["batches"] += 1
+    return totals
 
 
 def _changes(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:

@@ -170,7 +170,8 @@ def test_stream_emits_an_id_once_across_a_batch_and_a_restart(spark):
     twice = [("legal-law-events", 0, 1, 0, "L", envelope("same", data=data)),
              ("legal-law-events", 0, 2, 1, "L", envelope("same", data=data))]
     _add_files(spark, log_df(spark, twice), os.path.join(folder, "a"), logdir, "a")
-    ingest.run_ingest(spark, logdir, out, file_pattern="*.parquet")
+    observed = ingest.run_ingest(spark, logdir, out, file_pattern="*.parquet")
+    assert observed["records"] == 2 and observed["not_applicable"] == 0
     again = [("legal-law-events", 1, 9, 60, "L", envelope("same", data=data))]
     _add_files(spark, log_df(spark, again), os.path.join(folder, "b"), logdir, "b")
     ingest.run_ingest(spark, logdir, out, file_pattern="*.parquet")
