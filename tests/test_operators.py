@@ -21,17 +21,16 @@ def test_partition_skew_example(spark):
 
 
 def test_key_balance_example(spark):
-    counts = {0: 990, 1: 900, 2: 620}
-    rows = [("t", f"{b}-{i}") for b, n in counts.items() for i in range(n)]
-    keyed = spark.createDataFrame(rows, "topic string, key string")
-    bucketed = keyed.withColumn("key", F.col("key"))
-    # Bucket counts depend on MD5; check the score formula on the stated counts directly.
-    full = spark.createDataFrame([("t", b, n) for b, n in counts.items()], "topic string, bucket long, count long")
-    agg = full.groupBy("topic").agg(F.sum("count").alias("total"), F.var_pop("count").alias("v")).first()
-    assert round(agg["v"], 2) == 24822.22
-    assert round(100 - 100 * agg["v"] / (agg["total"] ** 2 / 4), 2) == 98.42
-    out = partitions.bucket_balance(bucketed, spark.createDataFrame([("t", 3)], "topic string, n int")).first()
-    assert out["total"] == 2510
+    """Law keys of ten ministries (101, 201, ..., 1001) over three MD5 buckets."""
+    from lexflow.operators import keys
+    laws = [500, 300, 800, 150, 200, 100, 180, 120, 90, 70]
+    rows = [("t", f"L{m}-{i}", str(m)) for m, n in zip(range(101, 1002, 100), laws) for i in range(n)]
+    df = spark.createDataFrame(rows, "topic string, law_id string, code string")
+    keyed = df.select("topic", keys.law_key(F.col("law_id"), F.col("code"), F.lit(None).cast("timestamp"),
+                                            F.lit("e")).alias("key"))
+    r = partitions.bucket_balance(keyed, spark.createDataFrame([("t", 3)], "topic string, n int")).first()
+    assert r["total"] == 2510 and (r["min"], r["max"]) == (620, 990)
+    assert round(r["variance"], 2) == 24822.22 and round(r["score"], 2) == 98.42
 
 
 def test_consumer_lag_example(spark):
