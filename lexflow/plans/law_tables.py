@@ -9,14 +9,22 @@ from ..functions.numbering import number_rows
 from ..operators import changes as chg
 from ..operators import upserts as up
 from ..schemas import ARTICLE_TOPIC, CONSUMED_TOPICS, CONTENT_TOPIC, LAW_TOPIC
+from ..session import materialize
 from ..tables import load
 from .events import ROUTED_EVENTS_SQL, routed
 
 
-def replayed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def replayed_tables(spark: SparkSession, data_dir: str,
+                    materialized: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(law_list, law_content, law_articles): the stored laws and empty content and
-    article tables with the whole event log applied (one shared deduplication)."""
+    article tables with the whole event log applied (one shared deduplication).
+
+    With ``materialized`` the routed events are checkpointed once, for callers that
+    run the three tables as separate jobs (such as writing them).
+    """
     events = routed(spark, data_dir, CONSUMED_TOPICS)
+    if materialized:
+        events = materialize(events)
     law_list = up.upsert_laws(load(spark, data_dir, "laws"), chg.law_changes(events))
     content = up.upsert_contents(up.empty_content(spark), chg.content_changes(events))
     articles = up.upsert_articles(up.empty_articles(spark), chg.article_changes(events))

@@ -55,8 +55,8 @@ def stage(tables, folder: str, spark: SparkSession) -> tuple[DataFrame, DataFram
 def stage_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the standby copy (active copy plus the log's changes) and compare it with the active copy."""
     active = active_copy(spark, data_dir)
-    standby = stage(replayed_tables(spark, data_dir), (out_dir or run_location(spark, "snapshot")) + "/standby",
-                    spark)
+    standby = stage(replayed_tables(spark, data_dir, materialized=True),
+                    (out_dir or run_location(spark, "snapshot")) + "/standby", spark)
     rows = None
     for (name, keys), a, s in zip(TABLE_KEYS.items(), active, standby):
         carried = s.join(a.select(*keys), [s[k].eqNullSafe(a[k]) for k in keys], "left_semi")

@@ -132,3 +132,13 @@ def test_daily_producer_writes_keyed_events_and_batch_status(spark):
     assert sorted(status) == ["BATCH_COMPLETED", "BATCH_STARTED"]
     keyed = log.filter(F.col("topic") != "legal-batch-status").filter(F.col("key").isNull()).count()
     assert keyed == 0
+
+
+def test_staged_snapshot_matches_table_counts(spark):
+    from lexflow.plans.publish import stage_snapshot
+    d = os.path.join(data_root(), "odd")
+    staged = {r["table_name"]: r for r in stage_snapshot(spark, d, out_dir=tempfile.mkdtemp() + "/s").collect()}
+    counts = {r["table_name"]: r["row_count"] for r in law_tables.table_counts(spark, d).collect()}
+    for name in ("law_list", "law_content", "law_articles"):
+        assert staged[name]["standby_rows"] == counts[name]
+    assert staged["law_list"]["carried_rows"] == staged["law_list"]["active_rows"]
