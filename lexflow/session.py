@@ -33,12 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # Core settings may be fixed once the session runs; the context's folder below still applies.
+            pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
