@@ -177,3 +177,16 @@ def test_stream_emits_an_id_once_across_a_batch_and_a_restart(spark):
     ingest.run_ingest(spark, logdir, out, file_pattern="*.parquet")
     stats = ingest.ingest_stats(spark, out).first()
     assert stats["laws_stored"] == 1 and stats["processed"] == 1
+
+
+def test_field_maps(spark):
+    from lexflow.sources.field_maps import LAW_LIST_FIELDS, map_article_fields, map_list_fields
+    rec = json.dumps({"법령ID": "001", "법령명한글": "법", "공포일자": "20250101", "시행일자": "2025-02-30",
+                      "소관부처코드": "1170100", "totalCnt": "3"}, ensure_ascii=False)
+    df = spark.createDataFrame([(1, rec)], "fetch_id long, j string")
+    r = map_list_fields(df, "j", keep=["fetch_id"]).first()
+    assert (r["law_id"], r["law_name_korean"], r["ministry_code"], r["total_cnt"]) == ("001", "법", "1170100", "3")
+    assert r["promulgation_date"] == dt.date(2025, 1, 1) and r["enforcement_date"] is None
+    assert r["law_abbr_name"] is None and len(r) == len(LAW_LIST_FIELDS) + 1
+    a = map_article_fields(df, "j").first()
+    assert a["law_id"] == "001" and a["law_key"] is None
