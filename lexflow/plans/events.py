@@ -87,7 +87,8 @@ DECODED_RECORDS_SQL = r"""
 WITH raw AS (
   SELECT DISTINCT topic, "partition", "offset", "timestamp" AS record_ts, key, value FROM event_log
 ), txt AS (
-  SELECT topic, "partition", "offset", record_ts, try(decode(key)) AS key, try(decode(value)) AS v FROM raw
+  SELECT topic, "partition", "offset", record_ts, try(decode(key)) AS key, try(decode(value)) AS v,
+    value IS NULL AS no_value FROM raw
 ), j AS (
   SELECT *, CASE WHEN json_valid(v) AND json_type(v::JSON) = 'OBJECT' THEN v::JSON END AS e FROM txt
 ), f AS (
@@ -101,7 +102,7 @@ WITH raw AS (
   FROM j
 ), d AS (
   SELECT *, CASE
-    WHEN v IS NULL THEN 'null_value'
+    WHEN no_value THEN 'null_value'
     WHEN e IS NULL THEN 'bad_json'
     WHEN has_type AND (et IS NULL OR et NOT IN ('LAW_CREATED','LAW_UPDATED','LAW_DELETED','CONTENT_CREATED',
         'CONTENT_UPDATED','CONTENT_DELETED','ARTICLE_CREATED','ARTICLE_UPDATED','ARTICLE_DELETED',

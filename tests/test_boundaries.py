@@ -190,3 +190,9 @@ def test_field_maps(spark):
     assert r["law_abbr_name"] is None and len(r) == len(LAW_LIST_FIELDS) + 1
     a = map_article_fields(df, "j").first()
     assert a["law_id"] == "001" and a["law_key"] is None
+
+
+def test_values_that_are_not_json_objects(spark):
+    rows = [("t", 0, i, i, None, v) for i, v in enumerate([b"\xff\xfe{", b"[1, 2]", b'"text"', b"null"])]
+    errors = [r["error"] for r in env.decode_envelopes(log_df(spark, rows)).orderBy("offset").collect()]
+    assert errors == ["bad_json"] * 4
