@@ -53,10 +53,34 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def process_batch(paths: IngestPaths, consumer_group: str):
+def first_unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Rows of ``batch`` that are the first of their dedup key, by (record time, topic,
+    partition, offset) inside the batch, and whose key no earlier batch has recorded.
+
+    The keys kept are recorded under this batch id (overwriting a replay's earlier write,
+    which is also left out of the check).
+    """
+    spark = batch.sparkSession
+    cols = [c for c in batch.columns if c != "dedup_key"]
+    order = F.struct(*env.RECORD_ORDER)
+    first = batch.groupBy("dedup_key").agg(F.min_by(F.struct(*cols), order).alias("r")).select("dedup_key", "r.*")
+    try:
+        seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("dedup_key")
+        first = first.join(seen, "dedup_key", "left_anti")
+    except Exception:
+        pass
+    first = first.persist()
+    _write(first.select("dedup_key"), seen_path, batch_id)
+    return first
+
+
+def process_batch(paths: IngestPaths, consumer_group: str, seen_table: bool = False):
     """The ``foreachBatch`` function: route one micro-batch and write its outputs."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if seen_table:
+            batch = first_unseen(batch, paths.part("seen_keys"), batch_id)
+        else:
+            batch = batch.persist()
         try:
             good = env.route_events(batch.filter(F.col("applicable")))
             _write(chg.law_changes(good), paths.part("changes/law"), batch_id)
@@ -92,9 +116,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern: str | None = None,
                max_files_per_trigger: int | None = None, consumer_group: str = "legal-ingest",
-               dedup_watermark: str | None = None, extra_stream: DataFrame | None = None) -> dict[str, int]:
+               dedup_watermark: str | None = None, extra_stream: DataFrame | None = None,
+               dedup: str = "state") -> dict[str, int]:
     """Drain the available log into ``out_dir`` (trigger availableNow) and stop.
 
+    ``dedup="state"`` (default) drops repeated ids with the state store: cheap per
+    micro-batch, but within one micro-batch the copy kept is the first to arrive.
+    ``dedup="table"`` keeps the first copy by record order inside each micro-batch and
+    checks ids against a table of the keys earlier batches kept: exact, at the cost of
+    reading that table once per micro-batch (suited to few, large batches, such as a
+    daily run).
+
     Returns the input counters observed on the stream in this run: records read (copies
     included), records that cannot be applied, and micro-batches.
 
@@ -109,11 +141,13 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     decoded = dedup_key(env.decode_envelopes(stream)).observe(
         "ingest_input", F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("applicable")).alias("not_applicable"))
-    if dedup_watermark:
+    if dedup == "table":
+        pass
+    elif dedup_watermark:
         decoded = decoded.withWatermark("record_ts", dedup_watermark).dropDuplicatesWithinWatermark(["dedup_key"])
     else:
         decoded = decoded.dropDuplicates(["dedup_key"])
-    q = (decoded.writeStream.foreachBatch(process_batch(paths, consumer_group))
+    q = (decoded.writeStream.foreachBatch(process_batch(paths, consumer_group, seen_table=dedup == "table"))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     totals = {"records": 0, "not_applicable": 0, "batches": 0}

@@ -13,8 +13,11 @@ from lexflow.streaming import ingest
 from tests.compare import data_root
 
 
-def _split_log(src, folder, parts):
+def _split_log(src, folder, parts, in_record_order=False):
     table = pq.read_table(f"{src}/event_log.parquet")
+    if in_record_order:
+        table = table.sort_by([("timestamp", "ascending"), ("topic", "ascending"), ("partition", "ascending"),
+                               ("offset", "ascending")])
     n = table.num_rows
     step = (n + parts - 1) // parts
     paths = []
@@ -26,11 +29,11 @@ def _split_log(src, folder, parts):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_restart_gives_same_tables_as_batch(spark, folder):
+@pytest.mark.parametrize("folder,dedup", [("sf0.01", "state"), ("odd", "state"), ("odd", "table")])
+def test_restart_gives_same_tables_as_batch(spark, folder, dedup):
     d = os.path.join(data_root(), folder)
     scratch = tempfile.mkdtemp(prefix="ingest-test-")
     staged = os.path.join(scratch, "log")
@@ -41,12 +44,12 @@ def test_restart_gives_same_tables_as_batch(spark, folder):
     # First run sees two files, the restarted run the rest; a third run sees nothing new.
     for p in parts[:2]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
-    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1)
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup=dedup)
     for p in parts[2:]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
-    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1)
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup=dedup)
     first = ingest.fold_tables(spark, out, laws)
-    ingest.run_ingest(spark, staged, out)
+    ingest.run_ingest(spark, staged, out, dedup=dedup)
     again = ingest.fold_tables(spark, out, laws)
     batch = law_tables.replayed_tables(spark, d)
     cols = law_tables.LAW_OUTPUT
@@ -151,3 +154,22 @@ def test_watermarked_dedup_runs_and_keeps_the_tables(spark):
     laws = spark.read.parquet(f"{d}/laws.parquet")
     got = ingest.fold_tables(spark, out, laws)[0].select(*law_tables.LAW_OUTPUT)
     assert _rows(got) == _rows(law_tables.upsert_laws(spark, d))
+
+
+def test_table_dedup_keeps_the_first_copy_by_record_order(spark):
+    from lexflow.operators import changes as chg
+    from lexflow.operators import envelopes as env
+    from lexflow.plans.events import decoded_log
+    d = os.path.join(data_root(), "odd")
+    scratch = tempfile.mkdtemp(prefix="exact-test-")
+    staged = os.path.join(scratch, "log")
+    os.makedirs(staged)
+    # Files arrive in record order, so the first copy of an id never comes in a later batch.
+    for p in _split_log(d, scratch, 3, in_record_order=True):
+        os.link(p, os.path.join(staged, os.path.basename(p)))
+    out = os.path.join(scratch, "out")
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup="table")
+    streamed = spark.read.parquet(f"{out}/changes/law").drop("batch_id")
+    keyed = ingest.dedup_key(decoded_log(spark, d))
+    batch = chg.law_changes(env.route_events(env.first_per_event(keyed.drop("dedup_key"), F.col("applicable"))))
+    assert _rows(streamed) == _rows(batch)
