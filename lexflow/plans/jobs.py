@@ -200,3 +200,12 @@ SELECT sync_type, last_sync_date, status, updated_at,
 FROM sync_updates WHERE NOT (sync_type IN ('FULL','INCREMENTAL') AND last_sync_date IS NULL)
 QUALIFY row_number() OVER (PARTITION BY sync_type ORDER BY updated_at DESC, update_id DESC) = 1
 """
+
+RENDER_ALERTS_SQL = r"""
+SELECT job_id, level,
+  CASE level WHEN 'INFO' THEN ['general'] WHEN 'WARNING' THEN ['alerts'] ELSE ['alerts', 'critical'] END AS channels,
+  CASE WHEN error_details IS NULL THEN []::VARCHAR[]
+       ELSE regexp_split_to_array(error_details, '\r\n|\r|\n')[1:5] END AS details_shown
+FROM (SELECT *, CASE WHEN status = 'SUCCESS' THEN 'INFO' WHEN job_type = 'VALIDATION' THEN 'WARNING' ELSE 'ERROR' END
+        AS level FROM (""" + FOLD_JOB_STATUS_SQL + r""") WHERE status IN ('SUCCESS', 'FAILED'))
+"""

@@ -250,3 +250,10 @@ SELECT q.fetch_id, q.request_no, q.law_id, c.law_id IS NOT NULL AS found, c.law_
   CASE WHEN c.law_id IS NULL THEN 'not_found' END AS error
 FROM q LEFT JOIN c ON q.law_id = c.law_id
 """
+
+LAW_CONTENTS_SQL = r"""
+SELECT law_id, NULL::VARCHAR AS article_no, NULL::VARCHAR AS paragraph_no, NULL::VARCHAR AS item_no, law_name_korean,
+  article_content, row_number() OVER (PARTITION BY law_id ORDER BY article_content)::INTEGER AS position
+FROM (""" + UPSERT_CONTENTS_SQL + r""")
+WHERE law_id IN (SELECT request_law_id FROM api_responses WHERE endpoint = 'content' AND request_law_id IS NOT NULL)
+"""

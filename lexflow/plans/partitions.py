@@ -177,3 +177,102 @@ SELECT g.group_id, g.topic, p."partition", p.end_offset,
 FROM g JOIN parts p USING (topic) LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic
   AND l."partition" = p."partition"
 """
+
+PARTITION_ADVICE_SQL = r"""
+WITH s AS (""" + PARTITION_SKEW_SQL + r"""),
+r AS (SELECT topic, list_filter([
+    CASE WHEN variance_mib > 1000 THEN 'high_variance' END,
+    CASE WHEN len(hot) > 0 THEN 'hot_partitions' END,
+    CASE WHEN len(cold) > 0.3 * partitions THEN 'many_cold' END,
+    CASE WHEN topic = 'legal-law-events' AND partitions > 5 THEN 'law_too_many' END,
+    CASE WHEN topic = 'legal-article-events' AND partitions < 10 THEN 'article_too_few' END],
+  lambda x: x IS NOT NULL) AS a FROM s)
+SELECT topic, CASE WHEN len(a) > 0 THEN a ELSE ['ok'] END AS advice FROM r
+"""
+
+_CONSUMED = "('legal-law-events','legal-content-events','legal-article-events')"
+
+TOPIC_HEALTH_SQL = r"""
+WITH s AS (SELECT * FROM (""" + PARTITION_SKEW_SQL + r""") WHERE topic IN """ + _CONSUMED + r"""),
+h AS (SELECT coalesce(list_sort(list(topic) FILTER (WHERE len(hot) > 0)), []) AS hot_topics,
+        coalesce(list_sort(list(topic) FILTER (WHERE variance_mib > 500)), []) AS high_variance_topics FROM s)
+SELECT CASE WHEN len(hot_topics) > 0 THEN 'critical' WHEN len(high_variance_topics) > 0 THEN 'warning'
+  ELSE 'good' END AS status, hot_topics, high_variance_topics FROM h
+"""
+
+PARTITION_SIZING_SQL = r"""
+WITH s AS (""" + PARTITION_SKEW_SQL + r"""),
+l AS (SELECT * FROM (VALUES ('legal-law-events', 10, 1, 5), ('legal-content-events', 50, 2, 10),
+        ('legal-article-events', 200, 6, 20), ('legal-batch-status', 5, 1, 1), ('legal-notifications', 20, 1, 3))
+      v(topic, rate, lo, hi)),
+j AS (SELECT s.*, coalesce(l.rate, 50) AS rate, coalesce(l.lo, 1) AS lo, coalesce(l.hi, 12) AS hi
+      FROM s LEFT JOIN l USING (topic))
+SELECT topic, partitions AS current_partitions,
+  least(greatest(greatest(1, floor(total_messages / 86400 / (0.7 * rate))), lo), hi)::INTEGER AS optimal_partitions,
+  least(greatest(greatest(1, floor(total_messages / 86400 / (0.7 * rate))), lo), hi) <> partitions AS needs_migration,
+  variance_mib > 1000 AS needs_rekey
+FROM j
+"""
+
+PARTITION_HEALTH_REPORT_SQL = r"""
+WITH s AS (SELECT * FROM (""" + PARTITION_SKEW_SQL + r""") WHERE topic IN """ + _CONSUMED + r"""),
+a AS (""" + PARTITION_ADVICE_SQL + r"""), h AS (""" + TOPIC_HEALTH_SQL + r""")
+SELECT s.topic, s.total_messages, s.mean_mib, s.min_mib, s.max_mib, s.variance_mib, s.hot, s.cold, h.status,
+  a.advice
+FROM s JOIN a USING (topic), h
+"""
+
+
+def _balance_sql(keyed: str, counts: str) -> str:
+    """DuckDB: bucket balance of ``keyed`` (topic, key) over ``counts`` (topic, n) MD5 buckets."""
+    from .keys import md5_mod_sql
+    return r"""
+WITH k AS (""" + keyed + r"""), n AS (""" + counts + r"""),
+b AS (SELECT k.topic, """ + md5_mod_sql("k.key", "n.n") + r""" AS bucket FROM k JOIN n USING (topic)),
+full_ AS (SELECT n.topic, x.bucket, coalesce(c.cnt, 0) AS cnt
+          FROM n, LATERAL (SELECT unnest(range(n.n::BIGINT)) AS bucket) x
+          LEFT JOIN (SELECT topic, bucket, count(*) AS cnt FROM b GROUP BY topic, bucket) c
+            ON c.topic = n.topic AND c.bucket = x.bucket),
+a AS (SELECT topic, sum(cnt) AS total, avg(cnt) AS mean, min(cnt) AS min, max(cnt) AS max,
+        var_pop(cnt) AS variance FROM full_ GROUP BY topic)
+SELECT topic, total, mean, min, max, variance,
+  CASE WHEN total = 0 THEN 100.0 ELSE greatest(0.0, 100 - 100 * variance / (total * total / 4.0)) END AS score,
+  CASE WHEN mean <> 0 THEN max / mean END AS max_over_mean
+FROM a
+"""
+
+
+KEY_DISTRIBUTION_SQL = _balance_sql(
+    r"""SELECT DISTINCT topic, "partition", "offset", try(decode(key)) AS key FROM event_log WHERE key IS NOT NULL""",
+    r"""SELECT * FROM (VALUES ('legal-law-events', 3), ('legal-content-events', 6), ('legal-article-events', 12),
+          ('legal-batch-status', 1), ('legal-notifications', 3)) v(topic, n)
+        WHERE topic IN (SELECT topic FROM event_log WHERE key IS NOT NULL)
+        UNION ALL SELECT topic, max("partition") + 1 FROM event_log
+        WHERE topic NOT IN ('legal-law-events','legal-content-events','legal-article-events','legal-batch-status',
+                            'legal-notifications') AND topic IN (SELECT topic FROM event_log WHERE key IS NOT NULL)
+        GROUP BY topic""")
+
+
+def _h_sql(expr: str) -> str:
+    from .keys import md5_mod_sql
+    return f"({md5_mod_sql(expr, '1000000')})::VARCHAR"
+
+
+_CODE = "TRY_CAST(ministry_code AS BIGINT)"
+_CODE_SET = f"({_CODE} IS NOT NULL AND {_CODE} <> 0)"
+_PLAIN = r"""SELECT 'law' AS topic, law_id AS key FROM laws UNION ALL SELECT 'content', law_id FROM laws
+  UNION ALL SELECT 'article', 'MASTER_' || law_id FROM laws"""
+_COMPOSITE = (r"""SELECT 'law' AS topic, CASE WHEN """ + _CODE_SET + r""" THEN 'ministry_' || (((""" + _CODE
+              + r""" % 3) + 3) % 3)::VARCHAR ELSE """ + _h_sql("law_id || '_0'") + r""" END AS key FROM laws
+  UNION ALL SELECT 'content', law_id FROM laws
+  UNION ALL SELECT 'article', CASE WHEN """ + _CODE_SET + r""" THEN """
+              + _h_sql("'ministry_' || " + _CODE + "::VARCHAR || '_group_0'") + r""" ELSE """
+              + _h_sql("'MASTER_' || law_id || '_group_0'") + r""" END FROM laws""")
+
+KEY_BALANCE_REPORT_SQL = r"""
+WITH o AS (""" + _balance_sql(_PLAIN, "SELECT * FROM (VALUES ('law', 6), ('content', 4), ('article', 8)) v(topic, n)") + r"""),
+nw AS (""" + _balance_sql(_COMPOSITE, "SELECT * FROM (VALUES ('law', 3), ('content', 6), ('article', 12)) v(topic, n)") + r""")
+SELECT o.topic, o.score AS old_score, nw.score AS new_score, nw.score - o.score AS score_change,
+  CASE WHEN o.variance = 0 THEN 0.0 ELSE 100 * (o.variance - nw.variance) / o.variance END AS variance_reduction_pct
+FROM o JOIN nw USING (topic)
+"""

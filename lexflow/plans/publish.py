@@ -16,7 +16,8 @@ from ..session import run_location
 from ..sources.event_log import table_stream_location
 from ..streaming import ingest
 from ..tables import load
-from .law_tables import LAW_OUTPUT, UPSERT_LAWS_SQL, count_tables, replayed_tables
+from .law_tables import (LAW_OUTPUT, REPLAYED_LAWS_SQL, TABLE_COUNTS_SQL, UPSERT_LAWS_SQL, count_tables,
+                         replayed_tables)
 
 GATE_THRESHOLD = 0.95
 COLOURS = ("BLUE", "GREEN")
@@ -158,3 +159,20 @@ def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # Reference SQL: streaming ingestion ends in the same law list as the batch replay.
 INGEST_EVENT_LOG_SQL = UPSERT_LAWS_SQL
+
+PUBLICATION_GATE_SQL = r"""
+WITH a AS (SELECT count(*) AS active_total FROM laws),
+s AS (SELECT row_count AS standby_total FROM (""" + TABLE_COUNTS_SQL + r""") WHERE table_name = 'total')
+SELECT active_total, standby_total, CASE WHEN active_total > 0 THEN standby_total / active_total END AS ratio,
+  CASE WHEN active_total = 0 THEN true ELSE standby_total >= 0.95 * active_total END AS passed
+FROM a, s
+"""
+
+STAGE_SNAPSHOT_SQL = r"""
+WITH c AS (""" + TABLE_COUNTS_SQL + r""")
+SELECT table_name, CASE WHEN table_name = 'law_list' THEN (SELECT count(*) FROM laws) ELSE 0 END AS active_rows,
+  row_count AS standby_rows,
+  CASE WHEN table_name = 'law_list' THEN (SELECT count(*) FROM (""" + REPLAYED_LAWS_SQL + r""") r
+                                          WHERE r.law_id IN (SELECT law_id FROM laws)) ELSE 0 END AS carried_rows
+FROM c WHERE table_name <> 'total'
+"""
