@@ -276,3 +276,64 @@ SELECT o.topic, o.score AS old_score, nw.score AS new_score, nw.score - o.score
   CASE WHEN o.variance = 0 THEN 0.0 ELSE 100 * (o.variance - nw.variance) / o.variance END AS variance_reduction_pct
 FROM o JOIN nw USING (topic)
 """
+
+
+def _set_num_sql(e: str) -> str:
+    return f"({e} IS NOT NULL AND {e} <> '' AND coalesce(TRY_CAST({e} AS DOUBLE) <> 0, true))"
+
+
+def _compare_sql() -> str:
+    from .events import ROUTED_EVENTS_SQL
+    lid, mc = "json_extract_string(data, '$.law_id')", "json_extract_string(data, '$.ministry_code')"
+    cs, m = "json_extract_string(data, '$.content_size')", "json_extract_string(data, '$.law_master_no')"
+    code = f"TRY_CAST({mc} AS BIGINT)::VARCHAR"
+    law_key = (f"CASE WHEN coalesce({lid}, '') <> '' AND {_set_num_sql(mc)} "
+               f"THEN 'ministry_' || (((TRY_CAST({mc} AS BIGINT) % 3) + 3) % 3)::VARCHAR "
+               f"WHEN coalesce({lid}, '') <> '' THEN "
+               + _h_sql(f"{lid} || '_' || floor(epoch(event_time) / 3600)::BIGINT::VARCHAR") + " ELSE event_id END")
+    content_key = (f"CASE WHEN coalesce({lid}, '') <> '' AND {_set_num_sql(cs)} THEN "
+                   + _h_sql(f"{lid} || '_' || CASE WHEN TRY_CAST({cs} AS BIGINT) > 50000 THEN 'large' "
+                            f"WHEN TRY_CAST({cs} AS BIGINT) > 10000 THEN 'medium' ELSE 'small' END")
+                   + f" WHEN coalesce({lid}, '') <> '' THEN {lid} ELSE event_id END")
+    n = "TRY_CAST(n AS BIGINT)"
+    g = f"floor({n} / 10)::BIGINT::VARCHAR"
+    article_key = (f"CASE WHEN coalesce(m, '') = '' THEN event_id WHEN {n} IS NOT NULL THEN "
+                   f"CASE WHEN {_set_num_sql('c')} THEN " + _h_sql(f"'ministry_' || TRY_CAST(c AS BIGINT)::VARCHAR "
+                                                                    f"|| '_group_' || {g}")
+                   + " ELSE " + _h_sql(f"m || '_group_' || {g}") + " END "
+                   f"WHEN {_set_num_sql('c')} THEN " + _h_sql("'ministry_' || TRY_CAST(c AS BIGINT)::VARCHAR || '_' || m")
+                   + " ELSE m END")
+    return r"""
+WITH r AS (SELECT * FROM (""" + ROUTED_EVENTS_SQL + r""") WHERE route IN ('law', 'content', 'article')),
+art AS (
+  SELECT topic, event_id, """ + m + r""" AS m, """ + mc + r""" AS c,
+    CASE WHEN coalesce(json_array_length(json_extract(data, '$.articles')), 0) > 0
+         THEN list_transform(CAST(json_extract(data, '$.articles') AS JSON[]),
+                             lambda a: json_extract_string(a, '$.article_no'))
+         ELSE [json_extract_string(data, '$.article_no')] END AS nos
+  FROM r WHERE route = 'article'),
+composite AS (
+  SELECT topic, """ + law_key + r""" AS key FROM r WHERE route = 'law'
+  UNION ALL SELECT topic, """ + content_key + r""" FROM r WHERE route = 'content'
+  UNION ALL SELECT topic, """ + article_key + r""" FROM (SELECT topic, event_id, m, c, unnest(nos) AS n FROM art)),
+plain AS (
+  SELECT topic, CASE WHEN route = 'article' THEN """ + m + r""" ELSE """ + lid + r""" END AS key FROM r)
+"""
+
+
+_COMPARE = _compare_sql()
+
+COMPARE_KEY_STRATEGIES_SQL = _COMPARE + r""",
+o AS (""" + _balance_sql("SELECT topic, key FROM plain WHERE key IS NOT NULL",
+                         "SELECT * FROM (VALUES ('legal-law-events', 6), ('legal-content-events', 4), "
+                         "('legal-article-events', 8)) v(topic, n)") + r"""),
+nw AS (""" + _balance_sql("SELECT topic, key FROM composite WHERE key IS NOT NULL",
+                          "SELECT * FROM (VALUES ('legal-law-events', 3), ('legal-content-events', 6), "
+                          "('legal-article-events', 12)) v(topic, n)") + r"""),
+t AS (SELECT o.topic, o.score AS old_score, nw.score AS new_score, nw.score - o.score AS score_change,
+        CASE WHEN o.variance = 0 THEN 0.0 ELSE 100 * (o.variance - nw.variance) / o.variance END
+          AS variance_reduction_pct
+      FROM o JOIN nw USING (topic))
+SELECT * FROM t
+UNION ALL SELECT 'mean', avg(old_score), avg(new_score), avg(score_change), avg(variance_reduction_pct) FROM t
+"""
