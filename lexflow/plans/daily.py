@@ -147,3 +147,23 @@ def daily_law_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     laws = load(spark, data_dir, "laws")
     standby = publish.stage(ingest.fold_tables(spark, ingest_dir, laws), f"{root}/run-1/standby", spark)
     return publish.publish(spark, root, "run-1", standby, publish._totals(publish.active_copy(spark, data_dir)), as_of)
+
+
+def _daily_sql() -> str:
+    from .producer import FIT_PAYLOADS_SQL
+    return r"""
+WITH f AS (SELECT f.*, d.articles FROM (""" + FIT_PAYLOADS_SQL + r""") f
+           JOIN source_documents d USING (id, acquired_at) WHERE f.kept),
+b AS (SELECT id AS doc_id, acquired_at, id AS law_id, 'MASTER_' || replace(id, 'LAW-', '') AS law_master_no,
+        CASE WHEN length(content) > 0 THEN length(content) END::INTEGER AS content_size,
+        coalesce(len(articles), 0)::INTEGER AS article_count FROM f)
+SELECT doc_id, acquired_at, 'legal-law-events' AS topic, 'LAW_UPDATED' AS event_type, law_id, law_master_no,
+  content_size, article_count FROM b
+UNION ALL SELECT doc_id, acquired_at, 'legal-content-events', 'CONTENT_UPDATED', law_id, law_master_no,
+  content_size, article_count FROM b
+UNION ALL SELECT doc_id, acquired_at, 'legal-article-events', 'ARTICLE_UPDATED', law_id, law_master_no,
+  content_size, article_count FROM b WHERE article_count > 0
+"""
+
+
+DAILY_PRODUCE_EVENTS_SQL = _daily_sql()

@@ -9,7 +9,7 @@ from ..operators import envelopes as env
 from ..session import run_location
 from ..sources import documents_json, event_log
 from ..tables import load
-from .events import decoded_log
+from .events import ROUTED_EVENTS_SQL, decoded_log
 
 ENVELOPE_FIELDS = ["event_id", "event_type", "event_time", "message_status", "retry_count", "max_retries",
                    "source", "version", "correlation_id", "causation_id"]
@@ -45,3 +45,13 @@ def document_json_io(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return (got.join(orig, "fp", "left")
             .select("id", "title", "content", "tags", "acquired_at",
                     F.coalesce(F.col("n_orig").isNotNull(), F.lit(False)).alias("same")))
+
+
+# Reference SQL: what the rewritten log holds (value sizes depend on the encoding and are left out).
+WRITE_EVENT_LOG_SQL = r"""
+SELECT topic, event_id, coalesce(key, event_id) AS key FROM (""" + ROUTED_EVENTS_SQL + r""")
+"""
+
+DOCUMENT_JSON_IO_SQL = r"""
+SELECT id, title, content, tags, acquired_at, true AS same FROM source_documents
+"""

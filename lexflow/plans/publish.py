@@ -176,3 +176,10 @@ SELECT table_name, CASE WHEN table_name = 'law_list' THEN (SELECT count(*) FROM
                                           WHERE r.law_id IN (SELECT law_id FROM laws)) ELSE 0 END AS carried_rows
 FROM c WHERE table_name <> 'total'
 """
+
+PUBLISH_LAW_SNAPSHOT_SQL = r"""
+SELECT 'BLUE' AS active_before, CASE WHEN passed THEN 'GREEN' ELSE 'BLUE' END AS active_after, active_total,
+  standby_total, CASE WHEN passed THEN 'VALID' ELSE 'INVALID' END AS validation,
+  CASE WHEN passed THEN 'COMPLETED' ELSE 'FAILED' END AS sync_status
+FROM (""" + PUBLICATION_GATE_SQL + r""")
+"""
