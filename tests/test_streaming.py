@@ -173,3 +173,19 @@ def test_table_dedup_keeps_the_first_copy_by_record_order(spark):
     keyed = ingest.dedup_key(decoded_log(spark, d))
     batch = chg.law_changes(env.route_events(env.first_per_event(keyed.drop("dedup_key"), F.col("applicable"))))
     assert _rows(streamed) == _rows(batch)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_dead_letters_equal_the_batch_query(spark, folder):
+    from lexflow.operators import envelopes as env
+    from lexflow.plans.events import decoded_log
+    d = os.path.join(data_root(), folder)
+    out = tempfile.mkdtemp(prefix="dl-test-") + "/out"
+    ingest.run_ingest(spark, d, out, file_pattern="event_log.parquet")
+    cols = ["original_topic", "original_partition", "original_offset", "original_key", "original_value", "error_code"]
+    streamed = spark.read.parquet(f"{out}/dead_letters").select(*cols)
+    assert _rows(streamed) == _rows(env.dead_letters(decoded_log(spark, d)).select(*cols))
+    stats = ingest.ingest_stats(spark, out).first()
+    assert stats["failed"] == streamed.count()
+    from lexflow.plans.events import ingest_stats
+    assert stats.asDict() == ingest_stats(spark, d).first().asDict()
