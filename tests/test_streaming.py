@@ -187,5 +187,8 @@ def test_stream_dead_letters_equal_the_batch_query(spark, folder):
     assert _rows(streamed) == _rows(env.dead_letters(decoded_log(spark, d)).select(*cols))
     stats = ingest.ingest_stats(spark, out).first()
     assert stats["failed"] == streamed.count()
-    from lexflow.plans.events import ingest_stats
+    from lexflow.plans.events import ingest_stats, routed
     assert stats.asDict() == ingest_stats(spark, d).first().asDict()
+    status_log = spark.read.parquet(f"{out}/job_status_log").select("event_id")
+    batch_status = routed(spark, d, []).filter(F.col("route") == "batch_status").select("event_id")
+    assert _rows(status_log) == _rows(batch_status)
