@@ -159,6 +159,7 @@ def compare_balance(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def with_mean_row(cmp: DataFrame) -> DataFrame:
+    """The per-topic rows plus a 'mean' row averaging them, from one rollup (the comparison runs once)."""
     cols = ["old_score", "new_score", "score_change", "variance_reduction_pct"]
-    mean = cmp.agg(*[F.avg(c).alias(c) for c in cols]).select(F.lit("mean").alias("topic"), *cols)
-    return cmp.unionByName(mean)
+    rolled = cmp.rollup("topic").agg(*[F.avg(c).alias(c) for c in cols], F.grouping_id().alias("_g"))
+    return rolled.select(F.when(F.col("_g") == 1, F.lit("mean")).otherwise(F.col("topic")).alias("topic"), *cols)
