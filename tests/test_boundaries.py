@@ -196,3 +196,15 @@ def test_values_that_are_not_json_objects(spark):
     rows = [("t", 0, i, i, None, v) for i, v in enumerate([b"\xff\xfe{", b"[1, 2]", b'"text"', b"null"])]
     errors = [r["error"] for r in env.decode_envelopes(log_df(spark, rows)).orderBy("offset").collect()]
     assert errors == ["bad_json"] * 4
+
+
+def test_dedup_carries_only_requested_payloads(spark):
+    rows = [("legal-law-events", 0, 1, 0, "L", envelope("a", data={"law_id": "L"})),
+            ("legal-content-events", 0, 1, 1, "L", envelope("b", event_type="CONTENT_UPDATED", data={"law_id": "L"})),
+            ("legal-content-events", 0, 2, 2, "L", envelope("a", event_type="CONTENT_UPDATED", data={"law_id": "X"}))]
+    out = env.first_per_event(env.decode_envelopes(log_df(spark, rows)), payload_topics=["legal-law-events"])
+    assert "value_text" not in out.columns
+    got = {r["event_id"]: (r["topic"], r["data"]) for r in out.collect()}
+    # Id "a" is first on the law topic even though only law payloads are kept.
+    assert got["a"][0] == "legal-law-events" and json.loads(got["a"][1]) == {"law_id": "L"}
+    assert got["b"] == ("legal-content-events", None)
