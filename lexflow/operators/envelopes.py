@@ -108,8 +108,15 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Drop repeated copies of a log record (same topic, partition and offset)."""
-    return df.dropDuplicates(RECORD_ID)
+    """Drop repeated copies of a log record (same topic, partition and offset).
+
+    Records at one log position are exact copies and every other column derives from
+    the record, so whole-row ``distinct`` is the same result; it groups with a hash
+    aggregate instead of sorting to keep the first copy.
+    """
+    if not set(RECORD_ID) <= set(df.columns):
+        raise ValueError("distinct_records needs topic, partition and offset")
+    return df.distinct()
 
 
 def first_per_event(decoded: DataFrame, valid: Column | None = None,
