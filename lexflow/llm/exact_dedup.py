@@ -50,20 +50,25 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.col("_row") == F.col("_first._row")).alias("kept"), F.col("_digest").alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; ids may be null or repeat."""
-    def key(row_id: Column, digest: Column) -> Column:
-        return F.concat(F.coalesce(row_id.cast("string"), F.lit("-")), F.lit(" "), digest)
-
-    copies = find_copies(docs, id_col, text_col)
-    lost = copies.where(~F.col(id_col).eqNullSafe(F.col("keep_id"))) \
-        .select(key(F.col(id_col), F.col("text_sha256")).alias("_key"))
-    rows = docs.withColumn("_key", key(F.col(id_col), text_digest(F.col(text_col)))).join(lost, "_key", "left_anti")
-    # What still shares a key is the same row given twice.
+def row_key(row_id: Column, content: Column) -> Column:
+    """Tells rows apart whose ids may be null or repeat."""
+    return F.concat(F.coalesce(row_id.cast("string"), F.lit("-")), F.lit(" "), content.cast("string"))
+
+
+def without_rows(docs: DataFrame, key: Column, lost: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``lost._key``; of rows that share a key, one stays."""
+    rows = docs.withColumn("_key", key).join(lost, "_key", "left_anti")
     same = Window.partitionBy("_key").orderBy("_key")
     return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
 
 
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns; ids may be null or repeat."""
+    lost = find_copies(docs, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("keep_id"))) \
+        .select(row_key(F.col(id_col), F.col("text_sha256")).alias("_key"))
+    return without_rows(docs, row_key(F.col(id_col), text_digest(F.col(text_col))), lost)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays, the number of copies and the text's digest."""
     return find_copies(load(spark, data_dir, "documents").select("doc_id", "text"))
