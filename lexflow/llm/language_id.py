@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import load
-from .words import text_chunks
+from .words import text_chunks, use_small_batches
 
 #: Labelled texts per language that a model is fitted on, and the bytes that it takes of each.
 SAMPLE_TEXTS = 64
@@ -121,6 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     Texts that are null, empty or without a letter get ``und`` and 0. Equal counts go to the language first
     by name. Columns of ``docs`` with these names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

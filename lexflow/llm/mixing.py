@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.numbering import total_before
 from ..session import materialize
 from ..tables import load
-from .words import mix, text_chunks, word_spans
+from .words import mix, text_chunks, use_small_batches, word_spans
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 8192
@@ -145,6 +145,7 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     All columns of ``docs`` are kept; a document that is taken three times gives three rows, one that is
     not taken none. Words that were neighbours keep the white space between them.
     """
+    use_small_batches(docs.sparkSession)
     rows, pieces = mix_sources(docs, id_col, text_col, **options)
     # Rows that agree in id and text are interchangeable: one of them stands for all.
     key = F.xxhash64("doc_id", "text_hash")

@@ -24,10 +24,10 @@ from ..session import materialize
 from ..tables import load
 from .components import connected_components
 from .exact_dedup import row_key, without_rows
-from .words import mix, ngram_sets
+from .words import mix, ngram_sets, use_small_batches
 
 #: N-grams that one task compares at a time, about.
-RANGE_GRAMS = 4_000_000
+RANGE_GRAMS = 2_000_000
 TREE_GRAMS = 2_000_000
 
 
@@ -96,14 +96,23 @@ def _may_have_partner(docs: DataFrame, width: int, percent: int, total: int) ->
         same = grams[order][1:] == grams[order][:-1]
         shared = np.zeros(len(grams), bool)
         shared[order] = np.r_[False, same] | np.r_[same, False]
-        return pd.DataFrame({"key": names, "n": np.bincount(owner, minlength=len(names)),
-                             "shared": np.bincount(owner[shared], minlength=len(names))})
+        n = np.bincount(owner, minlength=len(names)).astype(np.int32)
+        found = np.bincount(owner[shared], minlength=len(names)).astype(np.int32)
+        part = names & ((1 << bits) - 1)
+        picks = [(p, part == p) for p in np.unique(part)]
+        return pd.DataFrame([(p, names[i].tobytes(), n[i].tobytes(), found[i].tobytes()) for p, i in picks],
+                            columns=["part", "keys", "n", "shared"])
+
+    def judge(group: pd.DataFrame) -> pd.DataFrame:
+        keys, n, shared = (np.frombuffer(b"".join(group[c]), t)
+                           for c, t in (("keys", np.int64), ("n", np.int32), ("shared", np.int32)))
+        names, at = np.unique(keys, return_inverse=True)
+        return pd.DataFrame({"key": names[100 * np.bincount(at, shared) >= percent * np.bincount(at, n)]})
 
     bits = _bits(total)
     return docs.select("text").mapInArrow(deal, _RANGES).groupBy("part") \
-        .applyInPandas(count, "key long, n long, shared long").groupBy("key") \
-        .agg(F.sum("n").alias("n"), F.sum("shared").alias("shared")).where(F.expr(f"100 * shared >= {percent} * n")) \
-        .select("key")
+        .applyInPandas(count, "part long, keys binary, n binary, shared binary").groupBy("part") \
+        .applyInPandas(judge, "key long")
 
 
 def _meeting_points(sets: DataFrame, percent: int, total: int) -> DataFrame:
@@ -222,6 +231,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     words; null, empty and blank texts have none and link with nothing. Words compare by 64-bit hashes.
     Rows may repeat ids or whole texts; null ids count as largest.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..tables import load
 from .tokens import TextEncoder, tokenizer_file
+from .words import use_small_batches
 
 SEQUENCE_TOKENS = 2048
 #: Ends each document.
@@ -36,6 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens:
     little-endian. Only longer documents are cut; their first piece takes the remainder. A null or empty
     text gives one piece with the separator alone.
     """
+    use_small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer))
     kind = docs.select(id_col).dtypes[0][1]
 

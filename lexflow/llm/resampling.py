@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.numbering import number_rows
 from ..session import materialize
 from ..tables import load
-from .words import mix, span_hashes, text_chunks, word_spans
+from .words import mix, span_hashes, text_chunks, use_small_batches, word_spans
 
 #: Counters of each model; words and word pairs share them.
 BUCKETS = 1 << 16
@@ -68,6 +68,7 @@ def resample(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     or empty text has weight 0; null labels are not used. Reruns give the same sample.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     fit = materialize(labelled.where("doc_id is not null and good is not null").groupBy("doc_id")
                       .agg(F.min("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))

@@ -19,8 +19,8 @@ from .words import SPACE, span_hashes, text_chunks
 
 #: White space other than the six characters that the cuts know; texts that hold any are encoded whole.
 OTHER_SPACE = "[\u0085   -     　\x1c-\x1f]"
-#: A worker forgets its known pieces when it has so many (about 100 MB).
-MAX_KNOWN = 2_000_000
+#: A worker forgets its known pieces when it has so many (about 50 MB).
+MAX_KNOWN = 1_000_000
 
 _values = np.random.default_rng(77).integers(1, 1 << 63, 256, dtype=np.uint64)
 _letter = np.zeros(256, bool)
@@ -58,8 +58,8 @@ class TextEncoder:
 
     def forget(self) -> None:
         # An open hash table: the piece at a slot has its ids at first .. first + count.
-        self.known, self.keys = 0, np.zeros(1 << 22, np.uint64)
-        self.first, self.count = np.zeros(1 << 22, np.int32), np.zeros(1 << 22, np.int32)
+        self.known, self.keys = 0, np.zeros(1 << 21, np.uint64)
+        self.first, self.count = np.zeros(1 << 21, np.int32), np.zeros(1 << 21, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
