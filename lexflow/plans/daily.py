@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import md5_mod
+from ..functions.numbering import number_within
 from ..operators import envelopes as env
 from ..operators import events as ev_ops
 from ..operators import keys, payloads
 from ..schemas import ARTICLE_TOPIC, BATCH_TOPIC, CONTENT_TOPIC, LAW_TOPIC, TOPIC_PARTITIONS
-from ..session import run_location
+from ..session import materialize, run_location
 from ..sources import event_log
 from ..streaming import ingest
 from ..tables import load
@@ -108,13 +109,17 @@ def daily_produce_events(spark: SparkSession, data_dir: str, run_date: str | Non
     bounds = docs.agg(F.min("acquired_at").alias("t0"), F.max("acquired_at").alias("t1")).first()
     t0 = F.lit(bounds["t0"]).cast("timestamp") if bounds["t0"] is not None else F.current_timestamp()
     t1 = F.lit(bounds["t1"]).cast("timestamp") if bounds["t1"] is not None else t0
-    event_log.write_event_log(_batch_record(spark, run_id, "BATCH_STARTED", F.lit(0), F.lit(0), t0, 0), log_path)
-
-    events = produce_events(docs, run_id)
-    # Offsets increase with acquisition time inside each partition; gaps are allowed.
-    ordered = events.orderBy("acquired_at", "doc_id", "topic")
-    records = ordered.select("topic", "partition", F.monotonically_increasing_id().alias("offset"),
-                             F.col("acquired_at").alias("timestamp"), "key", "value")
+    ends = materialize(load(spark, data_dir, "event_log").groupBy("topic", "partition").agg(F.max("offset").alias("end")))
+    last = ends.filter((F.col("topic") == BATCH_TOPIC) & (F.col("partition") == 0)).agg(F.max("end")).first()[0]
+    start = 0 if last is None else last + 1
+    event_log.write_event_log(_batch_record(spark, run_id, "BATCH_STARTED", F.lit(0), F.lit(0), t0, start), log_path)
+
+    # Offsets go on from the end of the existing log, without gaps, by acquisition time.
+    events = materialize(number_within(produce_events(docs, run_id), ["topic", "partition"],
+                                       ["acquired_at", "doc_id", "value"], "position"))
+    records = events.join(F.broadcast(ends), ["topic", "partition"], "left").select(
+        "topic", "partition", (F.coalesce("end", F.lit(-1)) + F.col("position")).alias("offset"),
+        F.col("acquired_at").alias("timestamp"), "key", "value")
     event_log.write_event_log(records, log_path)
     fitted = payloads.fit_payloads(docs)
     payloads.payload_stats(fitted).withColumn("run_id", F.lit(run_id)) \
@@ -124,7 +129,7 @@ def daily_produce_events(spark: SparkSession, data_dir: str, run_date: str | Non
     expected = events.count()
     sent = written.count()
     outcome = "BATCH_COMPLETED" if sent == expected else "BATCH_FAILED"
-    event_log.write_event_log(_batch_record(spark, run_id, outcome, F.lit(sent), F.lit(expected - sent), t1, 1),
+    event_log.write_event_log(_batch_record(spark, run_id, outcome, F.lit(sent), F.lit(expected - sent), t1, start + 1),
                               log_path)
     # The built events that the written log holds (matched by document, time and topic).
     back = env.with_payload(env.decode_envelopes(written)).select(
@@ -138,15 +143,16 @@ def daily_law_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
                       as_of: str = "2026-04-01 00:00:00") -> DataFrame:
     """Produce the day's events, ingest them with the existing log, and publish the snapshot."""
     root = out_dir or run_location(spark, "daily_refresh")
-    produced = f"{root}/produced"
+    run_id = publish.new_run_id()
+    produced = f"{root}/{run_id}/produced"
     daily_produce_events(spark, data_dir, out_dir=produced)
     extra = event_log.stream_event_log(spark, f"{produced}/event_log").select(*event_log.LOG_COLUMNS)
-    ingest_dir = f"{root}/run-1/ingest"
+    ingest_dir = f"{root}/{run_id}/ingest"
     folder, pattern = event_log.table_stream_location(spark, data_dir)
     ingest.run_ingest(spark, folder, ingest_dir, file_pattern=pattern, extra_stream=extra)
-    laws = load(spark, data_dir, "laws")
-    standby = publish.stage(ingest.fold_tables(spark, ingest_dir, laws), f"{root}/run-1/standby", spark)
-    return publish.publish(spark, root, "run-1", standby, publish._totals(publish.active_copy(spark, data_dir)), as_of)
+    active = publish.starting_tables(spark, root, data_dir)
+    standby = publish.stage(ingest.fold_tables(spark, ingest_dir, *active), f"{root}/{run_id}/standby", spark)
+    return publish.publish(spark, root, run_id, standby, publish._totals(active), as_of)
 
 
 def _daily_sql() -> str:

@@ -8,11 +8,13 @@ when that row says the gate passed, and keep the old tables otherwise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import upserts as up
-from ..session import run_location
+from ..session import path_exists, run_location
 from ..sources.event_log import table_stream_location
 from ..streaming import ingest
 from ..tables import load
@@ -75,10 +77,8 @@ def publication_gate(spark: SparkSession, data_dir: str, threshold: float = GATE
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/publication_state")
-    except Exception:
-        return None
+    path = f"{root}/publication_state"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def current_state(spark: SparkSession, root: str) -> Row | None:
@@ -134,17 +134,30 @@ def publish(spark: SparkSession, root: str, run_id: str, standby_tables, active_
             .select("active_before", "active_after", "active_total", "standby_total", "validation", "sync_status"))
 
 
+def new_run_id() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
+def starting_tables(spark: SparkSession, root: str, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a run builds on: the tables published last under ``root``, else the stored laws."""
+    published = active_tables(spark, root)
+    return tuple(published.values()) if published else active_copy(spark, data_dir)
+
+
 def publish_law_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of: str = "2026-04-01 00:00:00") -> DataFrame:
-    """Ingest the log into a standby copy, check it, and flip the active pointer if it passes."""
+    """Ingest the log into a standby copy, check it, and flip the active pointer if it passes.
+
+    A later run with the same ``out_dir`` builds on the tables published there and leaves their files alone.
+    """
     root = out_dir or run_location(spark, "publication")
-    run_id = "run-1"
-    laws = load(spark, data_dir, "laws")
+    run_id = new_run_id()
+    active = starting_tables(spark, root, data_dir)
     ingest_dir = f"{root}/{run_id}/ingest"
     folder, pattern = table_stream_location(spark, data_dir)
     ingest.run_ingest(spark, folder, ingest_dir, file_pattern=pattern)
-    standby = stage(ingest.fold_tables(spark, ingest_dir, laws), f"{root}/{run_id}/standby", spark)
-    return publish(spark, root, run_id, standby, _totals(active_copy(spark, data_dir)), as_of)
+    standby = stage(ingest.fold_tables(spark, ingest_dir, *active), f"{root}/{run_id}/standby", spark)
+    return publish(spark, root, run_id, standby, _totals(active), as_of)
 
 
 def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

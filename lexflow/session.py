@@ -2,8 +2,8 @@
 
 All jobs read timestamps as UTC. Jobs that write intermediate tables place
 them under the cluster's checkpoint folder (``spark.checkpoint.dir``), which
-on a cluster is shared storage; a session that has none gets one under its
-warehouse folder.
+on a cluster is shared storage; a local session that has none gets one under
+its warehouse folder.
 """
 
 from __future__ import annotations
@@ -24,13 +24,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, it sets one below the warehouse folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
+    is set, a local session gets one below the warehouse folder; on a cluster that
+    could be a disk that only the driver sees, so it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         try:
@@ -43,6 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; any other trouble with it is an error."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_location(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"

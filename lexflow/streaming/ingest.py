@@ -22,6 +22,7 @@ from ..operators import changes as chg
 from ..operators import envelopes as env
 from ..operators import upserts as up
 from ..schemas import TOPIC_ROUTES
+from ..session import path_exists
 from ..sources.event_log import stream_event_log
 
 LAW_TYPE_ROUTES = ["law", "content", "article"]
@@ -64,11 +65,9 @@ def first_unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     cols = [c for c in batch.columns if c != "dedup_key"]
     order = F.struct(*env.RECORD_ORDER)
     first = batch.groupBy("dedup_key").agg(F.min_by(F.struct(*cols), order).alias("r")).select("dedup_key", "r.*")
-    try:
+    if path_exists(spark, seen_path):
         seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("dedup_key")
         first = first.join(seen, "dedup_key", "left_anti")
-    except Exception:
-        pass
     first = first.persist()
     _write(first.select("dedup_key"), seen_path, batch_id)
     return first
@@ -102,6 +101,8 @@ def process_batch(paths: IngestPaths, consumer_group: str, seen_table: bool = Fa
     return run
 
 
+#: Micro-batches of one run whose counters are kept.
+MAX_BATCHES = 1_000_000
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -116,7 +117,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern: str | None = None,
                max_files_per_trigger: int | None = None, consumer_group: str = "legal-ingest",
-               dedup_watermark: str | None = None, extra_stream: DataFrame | None = None,
+               extra_stream: DataFrame | None = None,
                dedup: str = "state") -> dict[str, int]:
     """Drain the available log into ``out_dir`` (trigger availableNow) and stop.
 
@@ -129,9 +130,6 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
 
     Returns the input counters observed on the stream in this run: records read (copies
     included), records that cannot be applied, and micro-batches.
-
-    ``dedup_watermark`` (for example ``"7 days"``) bounds the dedup state by record
-    time; without it deduplication is exact and its state keeps every id.
     """
     paths = IngestPaths(out_dir)
     use_rocksdb_state(spark)
@@ -141,12 +139,9 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     decoded = dedup_key(env.decode_envelopes(stream)).observe(
         "ingest_input", F.count(F.lit(1)).alias("records"),
         F.count_if(~F.col("applicable")).alias("not_applicable"))
-    if dedup == "table":
-        pass
-    elif dedup_watermark:
-        decoded = decoded.withWatermark("record_ts", dedup_watermark).dropDuplicatesWithinWatermark(["dedup_key"])
-    else:
+    if dedup != "table":
         decoded = decoded.dropDuplicates(["dedup_key"])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", MAX_BATCHES)  # the counters below need them all
     q = (decoded.writeStream.foreachBatch(process_batch(paths, consumer_group, seen_table=dedup == "table"))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -161,10 +156,8 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
 
 
 def _changes(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return empty
+    """The change sets below ``path``, or ``empty`` if no batch wrote any; damaged files are an error."""
+    return spark.read.parquet(path).drop("batch_id") if path_exists(spark, path) else empty
 
 
 def fold_tables(spark: SparkSession, out_dir: str, current_laws: DataFrame,
@@ -184,12 +177,12 @@ def fold_tables(spark: SparkSession, out_dir: str, current_laws: DataFrame,
 
 
 def write_tables(tables: tuple[DataFrame, DataFrame, DataFrame], folder: str) -> dict[str, str]:
-    """Write law_list, law_content and law_articles under ``folder``; returns their paths."""
+    """Write law_list, law_content and law_articles under ``folder``, where none may be yet; returns their paths."""
     names = ["law_list", "law_content", "law_articles"]
     out = {}
     for name, df in zip(names, tables):
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         out[name] = path
     return out
 

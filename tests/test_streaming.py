@@ -147,15 +147,6 @@ def test_staged_snapshot_matches_table_counts(spark):
     assert staged["law_list"]["carried_rows"] == staged["law_list"]["active_rows"]
 
 
-def test_watermarked_dedup_runs_and_keeps_the_tables(spark):
-    d = os.path.join(data_root(), "sf0.001")
-    out = tempfile.mkdtemp(prefix="wm-test-") + "/out"
-    ingest.run_ingest(spark, d, out, file_pattern="event_log.parquet", dedup_watermark="7 days")
-    laws = spark.read.parquet(f"{d}/laws.parquet")
-    got = ingest.fold_tables(spark, out, laws)[0].select(*law_tables.LAW_OUTPUT)
-    assert _rows(got) == _rows(law_tables.upsert_laws(spark, d))
-
-
 def test_table_dedup_keeps_the_first_copy_by_record_order(spark):
     from lexflow.operators import changes as chg
     from lexflow.operators import envelopes as env
