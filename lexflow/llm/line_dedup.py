@@ -76,10 +76,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str
     """``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text`` of every row.
 
     A null text stays null and an empty one empty. Lines keep their order and white space. Rows that repeat
-    an id are documents of their own.
+    an id are documents of their own, unless the text is the same too: then both keep the same lines.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("doc_id"),
-                                   F.col(text_col).alias("text")))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("_row"), F.col(id_col).alias("doc_id"),
+                       F.col(text_col).alias("text"))
     gone = repeated_lines(rows, min_words).groupBy("_row").agg(F.collect_set("line").alias("_gone"))
     lines = F.split("text", "\n")
     kept = F.filter(F.transform(lines, lambda x, i: F.struct(x.alias("x"), i.alias("i"))),
