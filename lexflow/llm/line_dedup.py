@@ -18,7 +18,6 @@ from ..tables import load
 MIN_WORDS = 8
 
 
-
 def _one_word_apart(a: Column, b: Column) -> Column:
     """Whether two word arrays are equal but for one word changed, added or left out."""
     short, long = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
@@ -29,43 +28,54 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return (long - short <= 1) & (rest_a == rest_b)
 
 
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, "[\\x20\\x09-\\x0D]+"), "")
+
+
+def _cut_keys(lines: DataFrame) -> DataFrame:
+    """``place``, ``at`` and ``key`` of each whole line (at 0) and of the line without its word ``at``.
+
+    A key is the xor of the hashes of all neighbouring words, so leaving a word out changes three of them.
+    """
+    rows = lines.withColumn("w", F.concat(F.array(F.lit("")), F.col("words"), F.array(F.lit(""))))
+    rows = rows.withColumn("pairs", F.transform(F.sequence(F.lit(1), F.size("w") - 1),
+                                                lambda i: F.xxhash64(F.get("w", i - 1), F.get("w", i))))
+    rows = rows.withColumn("all", F.reduce("pairs", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)))
+    cuts = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.col("all").bitwiseXOR(F.get("pairs", i - 1))
+                       .bitwiseXOR(F.get("pairs", i)).bitwiseXOR(F.xxhash64(F.get("w", i - 1), F.get("w", i + 1))))
+    return rows.select("place", F.posexplode(F.concat(F.array("all"), cuts)).alias("at", "key"))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to drop: ``_row`` and ``line`` (from 0) of ``docs``, which has ``_row``, ``doc_id`` and ``text``.
 
     A line goes if an earlier one (by document id, then row, then place) is the same or one word apart.
     Lines compare by their words; lines without words never go.
     """
-    lines = docs.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text")) \
-        .withColumn("words", F.filter(F.split("_text", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")).where(F.size("words") > 0)
-    n = F.size("words")
+    lines = docs.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line")
-    joined = F.array_join("words", " ")
-    halves = F.when(n >= min_words, F.flatten(F.transform(
-        F.array_distinct(F.array((n / 2).cast("int"), ((n - 1) / 2).cast("int"))),
-        lambda m: F.array(F.xxhash64(m, F.lit("first"), F.array_join(F.slice("words", 1, m), " ")),
-                          F.xxhash64(m, F.lit("last"), F.array_join(F.slice("words", n - m + 1, m), " "))))))
-    found = materialize(lines.select(place.alias("place"), F.xxhash64(joined).alias("h"),
-                                     F.xxhash64(F.lit(1), joined).alias("g"), halves.alias("halves")))
+    n = F.size("words")
+    halves = [F.xxhash64(m, F.lit(side), F.slice("words", start, m))
+              for m in ((n / 2).cast("int"), ((n - 1) / 2).cast("int")) for side, start in (("first", F.lit(1)), ("last", n - m + 1))]
+    found = materialize(lines.select(place.alias("place"), _words(F.col("_text")).alias("words")).select(
+        "place", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), n.alias("n"),
+        F.when(n >= min_words, F.array_distinct(F.array(*halves))).alias("halves")).where("n > 0").drop("n"))
     first = found.groupBy("h", "g").agg(F.min("place").alias("first"), F.min("halves").alias("halves"))
     first = materialize(first.select("*", F.col("first._row").alias("_row"), F.col("first.line").alias("line")))
     half = first.select("_row", "line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     able = half.join(shared, "half", "left_semi").select("_row", "line").distinct()
-    able = materialize(lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), "words"))
-
-    # The hashes of a line's neighbouring words, less those that touch word i, plus the new neighbours.
-    w = F.concat(F.array(F.lit("")), F.col("words"), F.array(F.lit("")))
-    able = able.withColumn("w", w).withColumn("pairs", F.transform(
-        F.sequence(F.lit(1), F.size("w") - 1), lambda i: F.xxhash64(F.get("w", i - 1), F.get("w", i))))
-    able = able.withColumn("all", F.reduce("pairs", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)))
-    keys = F.concat(F.array(F.col("all")), F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.col("all")
-                    .bitwiseXOR(F.get("pairs", i - 1)).bitwiseXOR(F.get("pairs", i))
-                    .bitwiseXOR(F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)))))
-    keyed = able.select("place", F.explode(F.array_distinct(keys)).alias("key"))
-    least = keyed.groupBy("key").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(least, "key").where("other < place").select("place", "other").distinct()
-    text = able.select("place", "words")
-    near = pairs.join(text, "place").join(text.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
+    able = materialize(lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), _words(F.col("_text")).alias("words")))
+
+    # Lines that agree without the same word differ in that word only; a line that equals another without
+    # one of its words lacks just that word. So the earliest of each group is one word from all the others.
+    keyed = _cut_keys(able)
+    least = keyed.groupBy("key", "at").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    changed = keyed.join(least, ["key", "at"]).where("other < place").select("place", "other")
+    whole = keyed.where("at = 0").select("key", F.col("place").alias("other"))
+    longer = keyed.where("at > 0").join(whole, "key").select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
+    pairs = changed.unionByName(longer).distinct()
+    near = pairs.join(able, "place").join(able.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
         .where(_one_word_apart(F.col("words"), F.col("before"))).select(F.col("place").alias("first")).distinct()
     gone = first.join(near.withColumn("near", F.lit(True)), "first", "left").select("h", "g", "first", "near")
     return found.join(gone, ["h", "g"]).where("near or place != first").select("place._row", "place.line")

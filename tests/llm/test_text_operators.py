@@ -160,3 +160,23 @@ def test_sample_prefers_good_text(spark):
     labels = rows.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2 == 1).alias("good"))
     taken = resampling.resample(rows, labels).where("selected").collect()
     assert len(taken) == 101 and sum(r["doc_id"] % 2 for r in taken) > 95
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    def near(a, b):
+        cut = [{tuple(x[:i] + ["?"] + x[i + 1:]) for i in range(len(x))} for x in (a, b)]
+        short = [{tuple(x[:i] + x[i + 1:]) for i in range(len(x))} for x in (a, b)]
+        return a == b or min(len(a), len(b)) >= 8 and bool(cut[0] & cut[1] or tuple(a) in short[1] or tuple(b) in short[0])
+
+    rng = np.random.default_rng(8)  # made-up lines of few different words, which are often one or two words apart
+    start = [f"w{i % 4}" for i in range(10)]
+    lines = []
+    for _ in range(160):
+        w = list(start)
+        for at in rng.integers(0, 8, rng.integers(0, 4)):
+            w[at:at + 1] = [[], [f"w{at % 4}", "w1"], [f"w{rng.integers(0, 4)}"]][rng.integers(0, 3)]
+        lines.append(w)
+    rows = [(i // 4, "\n".join(" ".join(w) for w in lines[i:i + 4])) for i in range(0, 160, 4)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    left = [w for i, w in enumerate(lines) if not any(near(w, b) for b in lines[:i])]
+    assert [x.split() for r in out for x in r["text"].split("\n") if x] == left and len(left) > 10
