@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, run_location
 from ..tables import load
 
 #: Shorter lines are only dropped when they repeat exactly: one word is too much of them.
@@ -28,6 +28,13 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return (long - short <= 1) & (rest_a == rest_b)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """``table``, written once as compressed columns below the shared checkpoint folder."""
+    path = run_location(table.sparkSession, "line_dedup")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, "[\\x20\\x09-\\x0D]+"), "")
 
@@ -57,11 +64,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     n = F.size("words")
     halves = [F.xxhash64(m, F.lit(side), F.slice("words", start, m))
               for m in ((n / 2).cast("int"), ((n - 1) / 2).cast("int")) for side, start in (("first", F.lit(1)), ("last", n - m + 1))]
-    found = materialize(lines.select(place.alias("place"), _words(F.col("_text")).alias("words")).select(
+    found = _stored(lines.select(place.alias("place"), _words(F.col("_text")).alias("words")).select(
         "place", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), n.alias("n"),
         F.when(n >= min_words, F.array_distinct(F.array(*halves))).alias("halves")).where("n > 0").drop("n"))
     first = found.groupBy("h", "g").agg(F.min("place").alias("first"), F.min("halves").alias("halves"))
-    first = materialize(first.select("*", F.col("first._row").alias("_row"), F.col("first.line").alias("line")))
+    first = _stored(first.select("*", F.col("first._row").alias("_row"), F.col("first.line").alias("line")))
     half = first.select("_row", "line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     able = half.join(shared, "half", "left_semi").select("_row", "line").distinct()
