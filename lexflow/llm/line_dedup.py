@@ -40,7 +40,7 @@ def _words(line: Column) -> Column:
 
 
 def _cut_keys(lines: DataFrame) -> DataFrame:
-    """``place``, ``at`` and ``key`` of each whole line (at 0) and of the line without its word ``at``.
+    """``n``, ``at`` and ``key`` of each whole line (at 0) and of the line without its word ``at``.
 
     A key is the xor of the hashes of all neighbouring words, so leaving a word out changes three of them.
     """
@@ -50,7 +50,7 @@ def _cut_keys(lines: DataFrame) -> DataFrame:
     rows = rows.withColumn("all", F.reduce("pairs", F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)))
     cuts = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.col("all").bitwiseXOR(F.get("pairs", i - 1))
                        .bitwiseXOR(F.get("pairs", i)).bitwiseXOR(F.xxhash64(F.get("w", i - 1), F.get("w", i + 1))))
-    return rows.select("place", F.posexplode(F.concat(F.array("all"), cuts)).alias("at", "key"))
+    return rows.select("n", F.posexplode(F.concat(F.array("all"), cuts)).alias("at", "key"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -72,17 +72,19 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     half = first.select("_row", "line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     able = half.join(shared, "half", "left_semi").select("_row", "line").distinct()
-    able = materialize(lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), _words(F.col("_text")).alias("words")))
+    # Numbers that grow with the place stand for the lines from here on.
+    able = lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), _words(F.col("_text")).alias("words"))
+    able = materialize(able.orderBy("place").withColumn("n", F.monotonically_increasing_id()))
 
     # Lines that agree without the same word differ in that word only; a line that equals another without
     # one of its words lacks just that word. So the earliest of each group is one word from all the others.
     keyed = _cut_keys(able)
-    least = keyed.groupBy("key", "at").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    changed = keyed.join(least, ["key", "at"]).where("other < place").select("place", "other")
-    whole = keyed.where("at = 0").select("key", F.col("place").alias("other"))
-    longer = keyed.where("at > 0").join(whole, "key").select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
+    least = keyed.groupBy("key", "at").agg(F.min("n").alias("other"), F.count("*").alias("lines")).where("lines > 1")
+    changed = keyed.join(least, ["key", "at"]).where("other < n").select("n", "other")
+    whole = keyed.where("at = 0").select("key", F.col("n").alias("other"))
+    longer = keyed.where("at > 0").join(whole, "key").select(F.greatest("n", "other").alias("n"), F.least("n", "other").alias("other"))
     pairs = changed.unionByName(longer).distinct()
-    near = pairs.join(able, "place").join(able.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
+    near = pairs.join(able, "n").join(able.select(F.col("n").alias("other"), F.col("words").alias("before")), "other") \
         .where(_one_word_apart(F.col("words"), F.col("before"))).select(F.col("place").alias("first")).distinct()
     gone = first.join(near.withColumn("near", F.lit(True)), "first", "left").select("h", "g", "first", "near")
     return found.join(gone, ["h", "g"]).where("near or place != first").select("place._row", "place.line")
