@@ -69,23 +69,24 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.when(n >= min_words, F.array_distinct(F.array(*halves))).alias("halves")).where("n > 0").drop("n"))
     first = found.groupBy("h", "g").agg(F.min("place").alias("first"), F.min("halves").alias("halves"))
     first = _stored(first.select("*", F.col("first._row").alias("_row"), F.col("first.line").alias("line")))
-    half = first.select("_row", "line", F.explode("halves").alias("half"))
+    half = first.select("first", "_row", "line", F.explode("halves").alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    able = half.join(shared, "half", "left_semi").select("_row", "line").distinct()
+    able = half.join(shared, "half", "left_semi").select("first", "_row", "line").distinct()
     # Numbers that grow with the place stand for the lines from here on.
-    able = lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), _words(F.col("_text")).alias("words"))
-    able = materialize(able.orderBy("place").withColumn("n", F.monotonically_increasing_id()))
+    able = materialize(able.orderBy("first").withColumn("n", F.monotonically_increasing_id()))
+    words = materialize(lines.select("_row", "line", "_text").join(able.select("_row", "line", "n"), ["_row", "line"])
+                        .select("n", _words(F.col("_text")).alias("words")))
 
     # Lines that agree without the same word differ in that word only; a line that equals another without
     # one of its words lacks just that word. So the earliest of each group is one word from all the others.
-    keyed = _cut_keys(able)
+    keyed = _cut_keys(words)
     least = keyed.groupBy("key", "at").agg(F.min("n").alias("other"), F.count("*").alias("lines")).where("lines > 1")
     changed = keyed.join(least, ["key", "at"]).where("other < n").select("n", "other")
     whole = keyed.where("at = 0").select("key", F.col("n").alias("other"))
     longer = keyed.where("at > 0").join(whole, "key").select(F.greatest("n", "other").alias("n"), F.least("n", "other").alias("other"))
     pairs = changed.unionByName(longer).distinct()
-    near = pairs.join(able, "n").join(able.select(F.col("n").alias("other"), F.col("words").alias("before")), "other") \
-        .where(_one_word_apart(F.col("words"), F.col("before"))).select(F.col("place").alias("first")).distinct()
+    near = pairs.join(words, "n").join(words.select(F.col("n").alias("other"), F.col("words").alias("before")), "other") \
+        .where(_one_word_apart(F.col("words"), F.col("before"))).select("n").distinct().join(able, "n").select("first")
     gone = first.join(near.withColumn("near", F.lit(True)), "first", "left").select("h", "g", "first", "near")
     return found.join(gone, ["h", "g"]).where("near or place != first").select("place._row", "place.line")
 
