@@ -4,8 +4,7 @@ A log record's value is a JSON envelope with a free-form ``data`` object. The
 envelope is parsed once into a ``map<string,string>`` so that an absent key
 (which takes its default) can be told apart from a key present with null
 (which is an error). Decoding is narrow; deduplication by event id is the one
-shuffle, and it is a hash aggregate of the first record per id, not a sort of
-the whole log.
+shuffle, an aggregate that keeps the first record per id.
 """
 
 from __future__ import annotations

@@ -170,6 +170,24 @@ def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tables[0].select(*LAW_OUTPUT)
 
 
+def _drained(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a new ingestion run that has read the whole event log."""
+    out = run_location(spark, "ingest")
+    folder, pattern = table_stream_location(spark, data_dir)
+    ingest.run_ingest(spark, folder, out, file_pattern=pattern)
+    return out
+
+
+def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that streaming ingestion set aside, once per log position."""
+    return ingest.dead_letters(spark, _drained(spark, data_dir))
+
+
+def job_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch-status events that streaming ingestion has recorded."""
+    return ingest.job_status_log(spark, _drained(spark, data_dir))
+
+
 # Reference SQL: streaming ingestion ends in the same law list as the batch replay.
 INGEST_EVENT_LOG_SQL = UPSERT_LAWS_SQL
 

@@ -1,149 +1,56 @@
-"""Drain the event log as a stream into the law, content and article tables.
-
-The stream decodes envelopes, drops repeated events with Spark's state store
-(checkpointed, so a restart neither loses nor repeats an id) and hands each
-micro-batch to ``foreachBatch``. A batch only writes its own change sets, dead
-letters, batch-status rows and counters, each to a folder named by the batch
-id with overwrite, so a replayed batch after a failure rewrites the same
-files. When the stream has drained, the tables are folded once from the
-starting tables and all change sets; a set-based upsert over every change
-equals applying the batches one by one, so a restarted run gives the same
-tables as an uninterrupted one.
+"""Drain the event log as a stream and build tables from what it brought.
+
+A micro-batch decodes its records and stores them once, in a folder named by the batch id, which a
+replay after a failure writes anew. Which copy of an event is the first is only known when all have
+arrived, so no record is dropped on the way. The law tables, dead letters, job status log and counters
+apply the rules of the batch jobs to the stored records: files may arrive in any order, and a run may
+stop and go on at any point.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as chg
 from ..operators import envelopes as env
 from ..operators import upserts as up
-from ..schemas import TOPIC_ROUTES
-from ..session import path_exists
+from ..plans.events import ingest_counts
+from ..schemas import CONSUMED_TOPICS, EVENT_LOG
+from ..session import materialize, path_exists
 from ..sources.event_log import stream_event_log
 
-LAW_TYPE_ROUTES = ["law", "content", "article"]
-
-
-@dataclass
-class IngestPaths:
-    root: str
-
-    def part(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    @property
-    def checkpoint(self) -> str:
-        return self.part("_checkpoint")
-
-
-def dedup_key(decoded: DataFrame) -> DataFrame:
-    """The key the stream deduplicates on: the event id for records that can be applied,
-    the record's log position for every other record (so each one reaches the dead letters)."""
-    law_topics = [t for t, r in TOPIC_ROUTES.items() if r in LAW_TYPE_ROUTES]
-    ok = (F.col("error").isNull() & ~F.coalesce(F.col("event_type").endswith("_DELETED"), F.lit(False))
-          & (~F.col("topic").isin(law_topics) | ~env.blank(env.payload_law_id(F.col("data")))))
-    pos = F.concat_ws(":", F.lit("pos"), "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    return decoded.withColumn("applicable", ok).withColumn("dedup_key", F.when(ok, F.col("event_id")).otherwise(pos))
-
-
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def first_unseen(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` that are the first of their dedup key, by (record time, topic,
-    partition, offset) inside the batch, and whose key no earlier batch has recorded.
-
-    The keys kept are recorded under this batch id (overwriting a replay's earlier write,
-    which is also left out of the check).
-    """
-    spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != "dedup_key"]
-    order = F.struct(*env.RECORD_ORDER)
-    first = batch.groupBy("dedup_key").agg(F.min_by(F.struct(*cols), order).alias("r")).select("dedup_key", "r.*")
-    if path_exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("dedup_key")
-        first = first.join(seen, "dedup_key", "left_anti")
-    first = first.persist()
-    _write(first.select("dedup_key"), seen_path, batch_id)
-    return first
-
-
-def process_batch(paths: IngestPaths, consumer_group: str, seen_table: bool = False):
-    """The ``foreachBatch`` function: route one micro-batch and write its outputs."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if seen_table:
-            batch = first_unseen(batch, paths.part("seen_keys"), batch_id)
-        else:
-            batch = batch.persist()
-        try:
-            good = env.route_events(batch.filter(F.col("applicable")))
-            _write(chg.law_changes(good), paths.part("changes/law"), batch_id)
-            _write(chg.content_changes(good), paths.part("changes/content"), batch_id)
-            _write(chg.article_changes(good), paths.part("changes/article"), batch_id)
-            _write(env.dead_letters(batch.filter(~F.col("applicable")), consumer_group),
-                   paths.part("dead_letters"), batch_id)
-            status = env.with_payload(good.filter(F.col("route") == "batch_status")).select(
-                "event_id", "event_type", "event_time", F.col("p.job_id").alias("job_id"),
-                F.col("p.job_type").alias("job_type"),
-                F.col("p.processed_count").try_cast("long").alias("processed_count"),
-                F.col("p.error_count").try_cast("long").alias("error_count"))
-            _write(status, paths.part("job_status_log"), batch_id)
-            letters = batch.filter(~F.col("applicable") & F.col("topic").isin(list(TOPIC_ROUTES)))
-            from ..plans.events import ingest_counts
-            _write(ingest_counts(good, letters.select("topic")), paths.part("stats"), batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 #: Micro-batches of one run whose counters are kept.
 MAX_BATCHES = 1_000_000
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep dedup state in RocksDB (on local disk, backed up to the checkpoint) unless the
-    session names another provider; the in-memory default would hold every seen id on the heap."""
-    current = spark.conf.get(STATE_PROVIDER_CONF, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+def _with_rejected(decoded: DataFrame) -> DataFrame:
+    """Mark the records that cannot be applied; only these keep their raw value."""
+    reason = env.dead_letter_reason(F.col("topic"), F.col("error"), F.col("event_type"), F.col("data"))
+    return decoded.withColumn("rejected", reason.isNotNull()) \
+        .withColumn("value_text", F.when(F.col("rejected"), F.col("value_text")))
 
 
 def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern: str | None = None,
-               max_files_per_trigger: int | None = None, consumer_group: str = "legal-ingest",
-               extra_stream: DataFrame | None = None,
-               dedup: str = "state") -> dict[str, int]:
+               max_files_per_trigger: int | None = None, extra_stream: DataFrame | None = None) -> dict[str, int]:
     """Drain the available log into ``out_dir`` (trigger availableNow) and stop.
 
-    ``dedup="state"`` (default) drops repeated ids with the state store: cheap per
-    micro-batch, but within one micro-batch the copy kept is the first to arrive.
-    ``dedup="table"`` keeps the first copy by record order inside each micro-batch and
-    checks ids against a table of the keys earlier batches kept: exact, at the cost of
-    reading that table once per micro-batch (suited to few, large batches, such as a
-    daily run).
-
-    Returns the input counters observed on the stream in this run: records read (copies
-    included), records that cannot be applied, and micro-batches.
+    Returns the counters of this run: records read (copies included), records that cannot be
+    applied, and micro-batches.
     """
-    paths = IngestPaths(out_dir)
-    use_rocksdb_state(spark)
     stream = stream_event_log(spark, log_folder, file_pattern, max_files_per_trigger=max_files_per_trigger)
     if extra_stream is not None:
         stream = stream.unionByName(extra_stream)
-    decoded = dedup_key(env.decode_envelopes(stream)).observe(
-        "ingest_input", F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("applicable")).alias("not_applicable"))
-    if dedup != "table":
-        decoded = decoded.dropDuplicates(["dedup_key"])
+    decoded = _with_rejected(env.decode_envelopes(stream)).observe(
+        "ingest_input", F.count(F.lit(1)).alias("records"), F.count_if("rejected").alias("not_applicable"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected") \
+            .parquet(f"{out_dir}/records/batch_id={batch_id}")
+
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", MAX_BATCHES)  # the counters below need them all
-    q = (decoded.writeStream.foreachBatch(process_batch(paths, consumer_group, seen_table=dedup == "table"))
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    q = (decoded.writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/_checkpoint")
+         .trigger(availableNow=True).start())
     q.awaitTermination()
     totals = {"records": 0, "not_applicable": 0, "batches": 0}
     for progress in q.recentProgress:
@@ -155,25 +62,48 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
     return totals
 
 
-def _changes(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """The change sets below ``path``, or ``empty`` if no batch wrote any; damaged files are an error."""
-    return spark.read.parquet(path).drop("batch_id") if path_exists(spark, path) else empty
+def stored_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every decoded record that runs into ``out_dir`` have read; damaged files are an error."""
+    empty = _with_rejected(env.decode_envelopes(spark.createDataFrame([], EVENT_LOG)))
+    path = f"{out_dir}/records"
+    return spark.read.schema(empty.schema).parquet(path).select(empty.columns) if path_exists(spark, path) else empty
+
+
+def ingested_events(spark: SparkSession, out_dir: str, payload_topics: list[str] | None = None) -> DataFrame:
+    """The first valid record of each event id among the stored records, with its branch."""
+    return env.route_events(env.first_per_event(stored_records(spark, out_dir).drop("rejected"),
+                                                payload_topics=payload_topics))
+
+
+def dead_letters(spark: SparkSession, out_dir: str, consumer_group: str = "legal-ingest") -> DataFrame:
+    """The stored records that cannot be applied, once per log position."""
+    return env.dead_letters(stored_records(spark, out_dir).where("rejected"), consumer_group)
+
+
+def job_status_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The batch-status events, one row each; counts that are no integers are null."""
+    events = ingested_events(spark, out_dir).where(F.col("route") == "batch_status")
+    return env.with_payload(events).select(
+        "partition", "offset", "event_id", "event_type", "event_time", F.col("p.job_id").alias("job_id"),
+        F.col("p.job_type").alias("job_type"), F.col("p.processed_count").try_cast("long").alias("processed_count"),
+        F.col("p.error_count").try_cast("long").alias("error_count"))
+
+
+def ingest_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row of counters over all stored records."""
+    return ingest_counts(ingested_events(spark, out_dir, CONSUMED_TOPICS), dead_letters(spark, out_dir))
 
 
 def fold_tables(spark: SparkSession, out_dir: str, current_laws: DataFrame,
                 current_content: DataFrame | None = None,
                 current_articles: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables after applying every change set written so far."""
-    paths = IngestPaths(out_dir)
-    content0 = current_content if current_content is not None else up.empty_content(spark)
-    articles0 = current_articles if current_articles is not None else up.empty_articles(spark)
-    empty_events = spark.createDataFrame([], "route string, data string, event_time timestamp, partition int, "
-                                              "offset long")
-    law_ch = _changes(spark, paths.part("changes/law"), chg.law_changes(empty_events))
-    content_ch = _changes(spark, paths.part("changes/content"), chg.content_changes(empty_events))
-    article_ch = _changes(spark, paths.part("changes/article"), chg.article_changes(empty_events))
-    return (up.upsert_laws(current_laws, law_ch), up.upsert_contents(content0, content_ch),
-            up.upsert_articles(articles0, article_ch))
+    """The three tables after applying every stored event; events are deduplicated once for all three."""
+    content = current_content if current_content is not None else up.empty_content(spark)
+    articles = current_articles if current_articles is not None else up.empty_articles(spark)
+    events = materialize(ingested_events(spark, out_dir, CONSUMED_TOPICS).where(F.col("topic").isin(CONSUMED_TOPICS)))
+    return (up.upsert_laws(current_laws, chg.law_changes(events)),
+            up.upsert_contents(content, chg.content_changes(events)),
+            up.upsert_articles(articles, chg.article_changes(events)))
 
 
 def write_tables(tables: tuple[DataFrame, DataFrame, DataFrame], folder: str) -> dict[str, str]:
@@ -185,10 +115,3 @@ def write_tables(tables: tuple[DataFrame, DataFrame, DataFrame], folder: str) ->
         df.write.mode("errorifexists").parquet(path)
         out[name] = path
     return out
-
-
-def ingest_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counters summed over all micro-batches."""
-    s = spark.read.parquet(IngestPaths(out_dir).part("stats"))
-    cols = ["processed", "failed", "laws_stored", "contents_stored", "articles_stored"]
-    return s.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])

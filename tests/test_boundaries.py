@@ -179,6 +179,23 @@ def test_stream_emits_an_id_once_across_a_batch_and_a_restart(spark):
     assert stats["laws_stored"] == 1 and stats["processed"] == 1
 
 
+def test_the_first_record_counts_in_whatever_order_files_arrive(spark):
+    folder = tempfile.mkdtemp(prefix="order-test-")
+    logdir, out = os.path.join(folder, "log"), os.path.join(folder, "out")
+    os.makedirs(logdir)
+    # Made up: two events that were sent twice, with another payload or type the second time.
+    rows = [("legal-law-events", 0, 1, 0, "L", envelope("same", data={"law_id": "L", "law_name": "first"})),
+            ("legal-law-events", 0, 2, 1, "L", envelope("same", data={"law_id": "L", "law_name": "second"})),
+            ("legal-law-events", 0, 3, 2, "M", envelope("gone", event_type="LAW_DELETED", data={"law_id": "M"})),
+            ("legal-law-events", 0, 4, 3, "M", envelope("gone", data={"law_id": "M", "law_name": "back"}))]
+    for i, row in enumerate(reversed(rows)):
+        _add_files(spark, log_df(spark, [row]), os.path.join(folder, str(i)), logdir, str(i))
+        ingest.run_ingest(spark, logdir, out, file_pattern="*.parquet")
+    laws = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "laws.parquet")).limit(0)
+    assert [(r["law_id"], r["law_name_korean"]) for r in ingest.fold_tables(spark, out, laws)[0].collect()] == [("L", "first")]
+    assert [r["original_offset"] for r in ingest.dead_letters(spark, out).collect()] == [rows[2][2]]
+
+
 def test_field_maps(spark):
     from lexflow.sources.field_maps import LAW_LIST_FIELDS, map_article_fields, map_list_fields
     rec = json.dumps({"법령ID": "001", "법령명한글": "법", "공포일자": "20250101", "시행일자": "2025-02-30",
@@ -192,6 +209,26 @@ def test_field_maps(spark):
     assert a["law_id"] == "001" and a["law_key"] is None
 
 
+def test_mapped_items_match_the_flattened_responses(spark, odd, sf001):
+    from lexflow.plans import collect
+    for folder in (odd, sf001):
+        for mapped, flat, key in ((collect.map_list_fields, collect.flatten_list_responses, ["fetch_id", "position", "law_id"]),
+                                  (collect.map_content_fields, collect.flatten_content_responses, ["fetch_id", "law_id"]),
+                                  (collect.map_article_fields, collect.flatten_article_responses,
+                                   ["fetch_id", "position", "law_id", "article_no", "article_content"])):
+            a, b = mapped(spark, folder).select(*key), flat(spark, folder).select(*key)
+            assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_mapped_values_fall_back_to_the_object_around(spark):
+    from lexflow.sources import api, field_maps
+    # Made up: a law body without a date of its own.
+    body = json.dumps({"LawContent": {"공포일자": "20250101", "언어": "한글", "law": {"법령ID": 7, "언어": None}}}, ensure_ascii=False)
+    df = spark.createDataFrame([(1, "content", 200, body)], "fetch_id long, endpoint string, http_status int, body string")
+    r = field_maps.map_item_texts(api.response_items(df, "content", "LawContent", "law"), field_maps.LAW_CONTENT_FIELDS).first()
+    assert (r["law_id"], r["promulgation_date"], r["language"], r["article_no"]) == ("7", "20250101", "한글", None)
+
+
 def test_values_that_are_not_json_objects(spark):
     rows = [("t", 0, i, i, None, v) for i, v in enumerate([b"\xff\xfe{", b"[1, 2]", b'"text"', b"null"])]
     errors = [r["error"] for r in env.decode_envelopes(log_df(spark, rows)).orderBy("offset").collect()]

@@ -27,8 +27,8 @@ def test_second_publication_builds_on_the_first(spark, tmp_path):
     assert publish.active_tables(spark, root)["law_list"].count() >= rows
 
 
-def test_damaged_changes_end_the_run(spark, tmp_path):
-    folder = tmp_path / "changes" / "law" / "batch_id=0"
+def test_damaged_records_end_the_run(spark, tmp_path):
+    folder = tmp_path / "records" / "batch_id=0" / "rejected=false"
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").write_bytes(b"made up for this test: not a Parquet file")
     with pytest.raises(Exception):

@@ -13,11 +13,11 @@ from lexflow.streaming import ingest
 from tests.compare import data_root
 
 
-def _split_log(src, folder, parts, in_record_order=False):
+def _split_log(src, folder, parts, latest_first=False):
     table = pq.read_table(f"{src}/event_log.parquet")
-    if in_record_order:
-        table = table.sort_by([("timestamp", "ascending"), ("topic", "ascending"), ("partition", "ascending"),
-                               ("offset", "ascending")])
+    if latest_first:
+        table = table.sort_by([("timestamp", "descending"), ("topic", "descending"), ("partition", "descending"),
+                               ("offset", "descending")])
     n = table.num_rows
     step = (n + parts - 1) // parts
     paths = []
@@ -32,24 +32,24 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("folder,dedup", [("sf0.01", "state"), ("odd", "state"), ("odd", "table")])
-def test_restart_gives_same_tables_as_batch(spark, folder, dedup):
+@pytest.mark.parametrize("folder,latest_first", [("sf0.01", False), ("odd", False), ("odd", True)])
+def test_restart_gives_same_tables_as_batch(spark, folder, latest_first):
     d = os.path.join(data_root(), folder)
     scratch = tempfile.mkdtemp(prefix="ingest-test-")
     staged = os.path.join(scratch, "log")
     os.makedirs(staged)
-    parts = _split_log(d, scratch, 4)
+    parts = _split_log(d, scratch, 4, latest_first)
     out = os.path.join(scratch, "out")
     laws = spark.read.parquet(f"{d}/laws.parquet")
     # First run sees two files, the restarted run the rest; a third run sees nothing new.
     for p in parts[:2]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
-    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup=dedup)
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1)
     for p in parts[2:]:
         os.link(p, os.path.join(staged, os.path.basename(p)))
-    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup=dedup)
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1)
     first = ingest.fold_tables(spark, out, laws)
-    ingest.run_ingest(spark, staged, out, dedup=dedup)
+    ingest.run_ingest(spark, staged, out)
     again = ingest.fold_tables(spark, out, laws)
     batch = law_tables.replayed_tables(spark, d)
     cols = law_tables.LAW_OUTPUT
@@ -147,23 +147,19 @@ def test_staged_snapshot_matches_table_counts(spark):
     assert staged["law_list"]["carried_rows"] == staged["law_list"]["active_rows"]
 
 
-def test_table_dedup_keeps_the_first_copy_by_record_order(spark):
-    from lexflow.operators import changes as chg
-    from lexflow.operators import envelopes as env
-    from lexflow.plans.events import decoded_log
+def test_stream_keeps_the_first_copy_by_record_order(spark):
+    from lexflow.plans.events import routed
     d = os.path.join(data_root(), "odd")
     scratch = tempfile.mkdtemp(prefix="exact-test-")
     staged = os.path.join(scratch, "log")
     os.makedirs(staged)
-    # Files arrive in record order, so the first copy of an id never comes in a later batch.
-    for p in _split_log(d, scratch, 3, in_record_order=True):
+    # Files arrive latest first, so the first copy of an id can come in a later batch.
+    for p in _split_log(d, scratch, 3, latest_first=True):
         os.link(p, os.path.join(staged, os.path.basename(p)))
     out = os.path.join(scratch, "out")
-    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1, dedup="table")
-    streamed = spark.read.parquet(f"{out}/changes/law").drop("batch_id")
-    keyed = ingest.dedup_key(decoded_log(spark, d))
-    batch = chg.law_changes(env.route_events(env.first_per_event(keyed.drop("dedup_key"), F.col("applicable"))))
-    assert _rows(streamed) == _rows(batch)
+    ingest.run_ingest(spark, staged, out, max_files_per_trigger=1)
+    cols = ["event_id", "topic", "partition", "offset", "event_time", "route", "data"]
+    assert _rows(ingest.ingested_events(spark, out).select(*cols)) == _rows(routed(spark, d).select(*cols))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -174,12 +170,12 @@ def test_stream_dead_letters_equal_the_batch_query(spark, folder):
     out = tempfile.mkdtemp(prefix="dl-test-") + "/out"
     ingest.run_ingest(spark, d, out, file_pattern="event_log.parquet")
     cols = ["original_topic", "original_partition", "original_offset", "original_key", "original_value", "error_code"]
-    streamed = spark.read.parquet(f"{out}/dead_letters").select(*cols)
+    streamed = ingest.dead_letters(spark, out).select(*cols)
     assert _rows(streamed) == _rows(env.dead_letters(decoded_log(spark, d)).select(*cols))
     stats = ingest.ingest_stats(spark, out).first()
     assert stats["failed"] == streamed.count()
     from lexflow.plans.events import ingest_stats, routed
     assert stats.asDict() == ingest_stats(spark, d).first().asDict()
-    status_log = spark.read.parquet(f"{out}/job_status_log").select("event_id")
+    status_log = ingest.job_status_log(spark, out).select("event_id")
     batch_status = routed(spark, d, []).filter(F.col("route") == "batch_status").select("event_id")
     assert _rows(status_log) == _rows(batch_status)
