@@ -1,13 +1,17 @@
-"""Remove lines that repeat earlier lines of the corpus, word for word or up to one changed word.
+"""Remove lines that repeat earlier lines of the corpus, word for word or up to one changed word in twenty.
 
 Equal lines are counted once. Two lines that differ by one word changed, added or left out agree once
-that word is deleted in both. So each line is keyed by every way to delete one word, and equal keys join.
-Only lines that share their first or second half with another line can match at all; others are never keyed.
+that word is deleted in both. So each short line is keyed by every way to delete one word, and equal keys join.
+Long lines may differ by more words. Wherever the changes are, two such lines still share RUN words in a row,
+so they join on marks that every such run has, and their edit distance is then computed.
+Only lines that share a half (short ones) or a mark with another line can match at all; others are never keyed.
 Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,12 @@ from ..tables import load
 
 #: Shorter lines are only dropped when they repeat exactly: one word is too much of them.
 MIN_WORDS = 8
+#: One word in so many may differ, and one word in any line of MIN_WORDS.
+WORDS_PER_CHANGE = 20
+#: n words of which n / WORDS_PER_CHANGE differ have so many unchanged ones in a row, if n is 2 * RUN + 1 or more.
+RUN = 13
+#: Words that a mark is the hash of.
+MARK_WORDS = 6
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -28,6 +38,58 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return (long - short <= 1) & (rest_a == rest_b)
 
 
+def _bound(a: Column, b: Column) -> Column:
+    """Words by which lines of ``a`` and ``b`` words may differ."""
+    return F.greatest(F.lit(1), F.floor(F.greatest(a, b) / WORDS_PER_CHANGE).cast("int"))
+
+
+def _marks(words: Column, mark: Callable[[Column, Column], Column] = lambda h, i: h) -> Column:
+    """The least hash of MARK_WORDS neighbouring words in each run of RUN words: equal runs have equal marks.
+
+    ``mark`` makes the mark from the hash and its place. There must be RUN words or more.
+    """
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - MARK_WORDS + 1),
+                         lambda i: mark(F.xxhash64(F.slice(words, i, MARK_WORDS)), i))
+    runs = F.sequence(F.lit(1), F.size(words) - RUN + 1)
+    # The array of one array has the hashes computed once, not once for each run.
+    return F.array_distinct(F.get(F.transform(F.array(hashes), lambda h: F.transform(
+        runs, lambda i: F.array_min(F.slice(h, i, RUN - MARK_WORDS + 1)))), F.lit(0)))
+
+
+def _letters(words: Column) -> Column:
+    """A string with two characters of four bytes for each word, taken from its hash.
+
+    The first and the second are never alike, so the edit distance of two such strings is twice that of the words.
+    """
+    def pair(word: Column) -> Column:
+        h = F.lpad(F.hex(F.xxhash64(word)), 16, "0")
+        return F.concat(F.lit("F0"), F.substring(h, 1, 6), F.lit("F1"), F.substring(h, 7, 6))
+
+    return F.unhex(F.array_join(F.transform(words, pair), "")).cast("string")
+
+
+def _near_earlier(lines: DataFrame) -> DataFrame:
+    """``place`` of the ``lines`` (``place``, ``words``; 2 * RUN words or more) within their bound of an earlier one."""
+    marks = _marks(F.col("words"), lambda h, i: F.struct(h.alias("mark"), i.alias("at")))
+    marked = materialize(lines.select("place", F.size("words").alias("n"), marks.alias("marks"))) \
+        .select("place", "n", F.explode("marks").alias("m")).select("place", "n", "m.mark", "m.at")
+    earlier = marked.select("mark", F.struct("place", "n", "at").alias("e"))
+    most = _bound(F.col("n"), F.col("e.n"))
+    able = (F.col("e.place") < F.col("place")) & (F.abs(F.col("n") - F.col("e.n")) <= most) & (F.abs(F.col("at") - F.col("e.at")) <= most)
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(able).select("place", F.col("e.place").alias("other")).distinct()
+        both = pairs.join(lines, "place").join(lines.select(F.col("place").alias("other"), F.col("words").alias("before")), "other")
+        both = both.select("place", _letters(F.col("words")).alias("a"), _letters(F.col("before")).alias("b"),
+                           (2 * _bound(F.size("words"), F.size("before"))).alias("most"))
+        return both.where("levenshtein(a, b, most) >= 0").select("place").distinct()
+
+    # Most lines of a large family are near its earliest; only the others are compared with all before them.
+    least = earlier.groupBy("mark").agg(F.min("e").alias("e"), F.count("*").alias("c")).where("c > 1").drop("c")
+    first = materialize(near(marked.join(least, "mark")))
+    return first.unionByName(near(marked.join(first, "place", "left_anti").join(earlier, "mark")))
+
+
 def _stored(table: DataFrame) -> DataFrame:
     """``table``, written once as compressed columns below the shared checkpoint folder."""
     path = run_location(table.sparkSession, "line_dedup")
@@ -56,7 +118,8 @@ def _cut_keys(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to drop: ``_row`` and ``line`` (from 0) of ``docs``, which has ``_row``, ``doc_id`` and ``text``.
 
-    A line goes if an earlier one (by document id, then row, then place) is the same or one word apart.
+    A line goes if an earlier one (by document id, then row, then place) is the same, or apart by one word or
+    up to one in WORDS_PER_CHANGE of the longer line.
     Lines compare by their words; lines without words never go.
     """
     lines = docs.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "_text"))
@@ -64,26 +127,32 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     n = F.size("words")
     halves = [F.xxhash64(m, F.lit(side), F.slice("words", start, m))
               for m in ((n / 2).cast("int"), ((n - 1) / 2).cast("int")) for side, start in (("first", F.lit(1)), ("last", n - m + 1))]
+    # Lines of 2 * RUN and 2 * RUN + 1 words have both, as their partners may be shorter or longer.
+    none = F.array().cast("array<bigint>")
+    shared = F.concat(F.when(n <= 2 * RUN + 1, F.array_distinct(F.array(*halves))).otherwise(none),
+                      F.when(n >= 2 * RUN, _marks(F.col("words"))).otherwise(none))
     found = _stored(lines.select(place.alias("place"), _words(F.col("_text")).alias("words")).select(
         "place", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), n.alias("n"),
-        F.when(n >= min_words, F.array_distinct(F.array(*halves))).alias("halves")).where("n > 0").drop("n"))
-    first = found.groupBy("h", "g").agg(F.min("place").alias("first"), F.min("halves").alias("halves"))
+        F.when(n >= min_words, shared).alias("parts")).where("n > 0").drop("n"))
+    first = found.groupBy("h", "g").agg(F.min("place").alias("first"), F.min("parts").alias("parts"))
     first = _stored(first.select("*", F.col("first._row").alias("_row"), F.col("first.line").alias("line")))
-    half = first.select("_row", "line", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    able = half.join(shared, "half", "left_semi").select("_row", "line").distinct()
+    part = first.select("_row", "line", F.explode("parts").alias("part"))
+    common = part.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").select("part")
+    able = part.join(common, "part", "left_semi").select("_row", "line").distinct()
     able = materialize(lines.join(able, ["_row", "line"], "left_semi").select(place.alias("place"), _words(F.col("_text")).alias("words")))
 
+    short, long = able.where(F.size("words") <= 2 * RUN + 1), able.where(F.size("words") >= 2 * RUN)
     # Lines that agree without the same word differ in that word only; a line that equals another without
     # one of its words lacks just that word. So the earliest of each group is one word from all the others.
-    keyed = _cut_keys(able)
+    keyed = _cut_keys(short)
     least = keyed.groupBy("key", "at").agg(F.min("place").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
     changed = keyed.join(least, ["key", "at"]).where("other < place").select("place", "other")
     whole = keyed.where("at = 0").select("key", F.col("place").alias("other"))
     longer = keyed.where("at > 0").join(whole, "key").select(F.greatest("place", "other").alias("place"), F.least("place", "other").alias("other"))
     pairs = changed.unionByName(longer).distinct()
-    near = pairs.join(able, "place").join(able.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
-        .where(_one_word_apart(F.col("words"), F.col("before"))).select(F.col("place").alias("first")).distinct()
+    near = pairs.join(short, "place").join(short.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
+        .where(_one_word_apart(F.col("words"), F.col("before"))).select("place").distinct()
+    near = near.unionByName(_near_earlier(long)).distinct().withColumnRenamed("place", "first")
     gone = first.join(near.withColumn("near", F.lit(True)), "first", "left").select("h", "g", "first", "near")
     return found.join(gone, ["h", "g"]).where("near or place != first").select("place._row", "place.line")
 

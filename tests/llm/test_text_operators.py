@@ -180,3 +180,27 @@ def test_repeated_lines_equal_brute_force(spark):
     out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     left = [w for i, w in enumerate(lines) if not any(near(w, b) for b in lines[:i])]
     assert [x.split() for r in out for x in r["text"].split("\n") if x] == left and len(left) > 10
+
+
+def test_long_repeated_lines_may_differ_by_one_word_in_twenty(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = np.random.default_rng(4)  # made-up lines around six long ones, up to nine words away
+    start = [[f"w{x}" for x in rng.integers(0, 50, n)] for n in (26, 38, 41, 60, 85, 130)]
+    lines = []
+    for i in range(120):
+        w = list(start[i % 6])
+        for at in rng.integers(0, len(w) - 9, rng.integers(1, 10)):
+            w[at:at + 1] = [[], [w[at], "new"], [f"v{rng.integers(0, 99)}"]][rng.integers(0, 3)]
+        lines.append(w)
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)],
+                                                               "doc_id long, text string"))
+    got = {r["doc_id"] for r in out.where("n_dropped = 1").collect()}
+    apart = [min([distance(w, b) - max(1, max(len(w), len(b)) // 20) for b in lines[:i]], default=1) for i, w in enumerate(lines)]
+    assert got == {i for i, d in enumerate(apart) if d <= 0} and 10 < len(got) < 100
