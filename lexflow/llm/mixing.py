@@ -1,6 +1,7 @@
 """Mix the sources of a corpus to target weights, repeating small sources and thinning large ones.
 
-The words of each source, in document order, form blocks of equal length. Output shards draw how many
+The words of each source, in document order, form blocks whose lengths differ by one word at most; they are
+short against what the mix takes of the source. Output shards draw how many
 blocks they take from each source (a multinomial draw); the i-th draw from a source takes the block at
 place i of a pseudorandom permutation of its blocks, with a new permutation once all are used. So no
 block is used once more before every other was used as often, and any shard can be made again alone.
@@ -25,6 +26,8 @@ from .words import mix, text_chunks, use_small_batches, word_spans
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 8192
 MAX_REPEATS = 3
+#: A source's target has so many blocks at least, or blocks of one word: small sources get shorter blocks.
+TARGET_BLOCKS = 64
 #: Weights of the sources in the order of their names, from the start again after the last.
 WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 
@@ -110,6 +113,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents: ``doc_id``, ``text_hash``, ``size``, ``source_size``, ``target`` for every row, and ``row``,
     which pieces refer to. pieces: the runs of words taken, as ``row``, ``shard``, ``epoch``,
     ``first_word``, ``words``. Without ``weights``, sources weigh 5, 2, 1, 5, ... by code point, null last.
+    Blocks have ``block_words`` words, or fewer where a source's target is small.
     The driver holds one row per source. Texts that are null or have no word have size 0 and are never
     taken; a null source is a source of its own; rows that repeat an id count each on their own.
     """
@@ -123,20 +127,27 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shares = [weights.get(s, 0.0) if weights else WEIGHT_CYCLE[i % len(WEIGHT_CYCLE)] for i, (s, _) in enumerate(sources)]
     sizes = [n for _, n in sources]
     targets = share_out(sizes, shares, max_repeats)
-    blocks = [math.ceil(n / block_words) for n in sizes]
-    quotas = [min(round(t / block_words), max_repeats * b) for t, b in zip(targets, blocks)]
-    facts = spark.createDataFrame([(s, i, n, t) for i, ((s, n), t) in enumerate(zip(sources, targets))],
-                                  "_source string, source_no int, source_size long, target double")
+    blocks = [math.ceil(n / min(block_words, max(1, int(t / TARGET_BLOCKS)))) for n, t in zip(sizes, targets)]
+    quotas = [min(round(t * b / n), max_repeats * b) if n else 0 for n, t, b in zip(sizes, targets, blocks)]
+    # The first ``longer`` blocks of a source have a word more than the others, which have ``length``.
+    facts = spark.createDataFrame([(s, i, n, t, n // max(b, 1), n % max(b, 1))
+                                   for i, ((s, n), t, b) in enumerate(zip(sources, targets, blocks))],
+                                  "_source string, source_no int, source_size long, target double, length long, longer long")
     rows = rows.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    def block_of(word: str) -> str:
+        return (f"if({word} < longer * (length + 1), ({word}) div (length + 1), "
+                f"longer + ({word} - longer * (length + 1)) div length)")
+
     parts = rows.where("size > 0").select(
-        "source_no", "row", "start", "size",
-        F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")).alias("block"))
-    first = F.greatest(F.col("start"), F.col("block") * block_words)
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
+        "source_no", "row", "start", "size", "length", "longer",
+        F.explode(F.expr(f"sequence({block_of('start')}, {block_of('start + size - 1')})")).alias("block"))
+    begin = F.col("block") * F.col("length") + F.least("block", "longer")
+    first = F.greatest(F.col("start"), begin)
+    end = F.least(F.col("start") + F.col("size"), begin + F.col("length") + (F.col("block") < F.col("longer")).cast("long"))
     parts = parts.select("source_no", "block", "row", (first - F.col("start")).alias("first_word"),
                          (end - first).alias("words"))
     pieces = parts.join(_draws(spark, blocks, quotas, shard_blocks, seed), ["source_no", "block"])
-    return rows, pieces.select("row", "shard", "epoch", "first_word", "words")
+    return rows.drop("length", "longer"), pieces.select("row", "shard", "epoch", "first_word", "words")
 
 
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -135,6 +135,16 @@ def test_mix_meets_targets_and_repeats_alike(spark):
     assert all(abs(taken[s] - t) <= 0.02 * t + 64 for s, t in target.items())
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {"a": 9, "b": 1100, "c": 170, "d": 1, "e": 40, "f": 60000}
+    rows = [(f"{s}{i}", " ".join(f"{s}{w}" for w in range(i, min(i + 300, n))), s) for s, n in sizes.items() for i in range(0, n, 300)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    targets = dict(zip(sizes, mixing.share_out(list(sizes.values()), [5, 2, 1, 5, 2, 1])))
+    taken = Counter(w[0] for r in mixing.mixed_texts(docs, block_words=1024).collect() for w in r["text"].split())
+    assert all(abs(taken[s] - t) <= 0.025 * t + 0.5 for s, t in targets.items())
+    assert taken["a"] == 27 and taken["b"] == 3300 and taken["d"] == 3
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 17, 1000):
         got = mixing.permute(np.arange(n), np.full(n, n), np.full(n, 9))
