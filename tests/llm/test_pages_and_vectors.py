@@ -29,6 +29,17 @@ def test_article_is_cut_out():
     assert page_text.page_lines(html)[0] == ["Head & more", "one two bold", "three", "end"]
 
 
+@pytest.mark.parametrize("html, lines", [
+    ("<div class='has-sidebar'><article><p>text</article></div>", ["text"]),
+    ("<div class='sidebar'><article><p>text</article></div><div class=related><article>x</article></div>", ["text"]),
+    ("<form><main><div id=comments><article>text</article></div></main></form>", ["text"]),
+    ("<article><p class='ad'>buy<p>one<ul><li class='share'>post<li>two</ul><p class=ad>buy</article>", ["one", "two"]),
+    ("<article><ul><li>one<li class='share'>post</ul>two<div><p class='ad'>buy</div>three</article>", ["one", "two", "three"]),
+    ("<head><title>t</title><body><article>one</div> two <span class=ad>buy</span></article>", ["one", "two"])])
+def test_only_what_is_around_the_article_goes(html, lines):
+    assert page_text.page_lines(html)[0] == lines
+
+
 def test_unmarked_pages_lose_what_neighbours_share(spark):
     def page(*lines):
         return "".join(f"<div>{x}</div>" for x in lines)
