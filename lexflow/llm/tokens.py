@@ -2,12 +2,14 @@
 
 Such a tokenizer never joins a space with the character before it, nor a letter a-z with punctuation
 after it, nor a lone line end with what follows. Texts are cut at these places; pieces that a worker has met before take their ids from a
-table of bounded size, and only new ones go through the tokenizer. The ids equal those of the whole text.
+table of bounded size, and only new ones go through the tokenizer. Texts that contain one of the tokenizer's
+added tokens, such as an end mark, are encoded whole. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -44,7 +46,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([OTHER_SPACE, *map(re.escape, added)])
         self.forget()
 
     @classmethod
@@ -95,7 +98,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit numbers; none for null and empty texts."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        odd = np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).to_numpy(zero_copy_only=False))
+        odd = np.flatnonzero(pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False))
         whole = dict(zip(odd.tolist(), self._whole(texts.take(pa.array(odd)).to_pylist()))) if len(odd) else {}
         for row, raw, offsets in text_chunks(texts):
             space = np.zeros(len(raw) + 1, bool)

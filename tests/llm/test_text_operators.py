@@ -92,9 +92,8 @@ def test_text_without_letters_has_no_language(docs):
 def test_token_ids_equal_the_tokenizers():
     text = tokens.tokenizer_file()
     plain = Tokenizer.from_str(text)
-    plain.encode_special_tokens = True
     import pyarrow as pa
-    odd = ["", None, "a ,b", "don't  go\n\n now\n", "a\n\nb \n c  ", "x  y", "é é ,é 3.14,a1,b", "<|endoftext|> hi", "日本語 テスト",
+    odd = ["", None, "a ,b", "don't  go\n\n now\n", "a\n\nb \n c  ", "x  y", "é é ,é 3.14,a1,b", "<|endoftext|> hi", "a,b <|endoftext|>c.", "<|endoftext", "日本語 テスト",
            " lead", "tail ", "\tq\n w", FOX * 3, "á, b"]
     got = [x.tolist() for x in tokens.TextEncoder(text).encode(pa.array(odd))]
     assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in odd]
