@@ -73,10 +73,13 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(raw) + 1)[starts])
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the number of words before each text (one entry more than texts)."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the number of words before each text (one entry more than texts).
+
+    ``between`` tells for each byte value whether it lies between words.
+    """
     inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~SPACE[raw]
+    inside[1:-1] = ~between[raw]
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     cuts = offsets[1:-1]
