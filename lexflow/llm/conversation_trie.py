@@ -1,8 +1,8 @@
 """The prefix trie of conversations: which beginnings they share, and what sharing them would save.
 
-The trie is found from its leaves upwards. At each depth, from the deepest, the conversations that end there
-join the nodes that are left from one turn deeper, with their last turn stripped; equal ones are one node, and its
-figures are sums of what met there. So a beginning that very many conversations share is summed where its rows lie,
+The trie is found from its leaves upwards. At each level, from the deepest, the conversations that end there
+join the nodes that are left from below, with their last turns stripped; equal ones are one node, and its
+figures are sums of what met there. Turns between which no conversation leaves or ends are stripped together. So a beginning that very many conversations share is summed where its rows lie,
 before anything is shuffled, and copies of a conversation are one row from the start.
 """
 
@@ -13,17 +13,20 @@ from hashlib import sha256
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, run_location
 from .mixing import word_count
 
+#: A beginning of a conversation: its digest and its words.
 _PATH = "array<struct<key:binary,words:bigint>>"
+#: A run of turns: the digest, length and words of the beginning that it ends, and the words before each of its turns.
+_RUNS = "array<struct<key:binary,depth:int,words:bigint,before:array<bigint>>>"
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """``conv_id`` and ``path``: for each beginning of the conversation, the empty one first, a digest and its last text's words."""
+    """``conv_id`` and ``path``: all beginnings of the conversation, the empty one first."""
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
     said = F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text).cast("binary")))
     listed = turns.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(
@@ -32,10 +35,30 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         listed = conversations.where("conv_id is not null").select("conv_id").distinct().join(listed, "conv_id", "left")
     start = F.array(F.struct(F.lit(b"").alias("key"), F.lit(0).cast("long").alias("words"))).cast(_PATH)
     path = F.aggregate(F.coalesce("turns", F.array()), start, lambda path, t: F.concat(path, F.array(F.struct(
-        F.unhex(F.md5(F.concat(F.element_at(path, -1)["key"], t["said"]))).alias("key"), t["words"].alias("words")))).cast(_PATH))
+        F.unhex(F.md5(F.concat(F.element_at(path, -1)["key"], t["said"]))).alias("key"),
+        (F.element_at(path, -1)["words"] + t["words"]).alias("words")))).cast(_PATH))
     return listed.select("conv_id", path.alias("path"))
 
 
+def _runs(paths: DataFrame) -> DataFrame:
+    """``conv_id`` and ``path`` with the turns between which no conversation leaves or ends drawn together."""
+    steps = paths.select("conv_id", F.posexplode("path").alias("depth", "p")).select("conv_id", "depth", "p.key", "p.words")
+    shared = steps.groupBy("key").agg(F.count("*").alias("n"))
+    listed = steps.join(shared, "key").groupBy("conv_id") \
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "key", "words", "n"))).alias("s")) \
+        .withColumn("before", F.concat(F.array(F.lit(0).cast("long")), F.transform("s", lambda x: x["words"]))) \
+        .withColumn("stops", F.transform(F.filter("s", lambda x: ~F.coalesce(
+            F.get("s", x["depth"] + 1)["n"] == x["n"], F.lit(False))), lambda x: x["depth"]))
+
+    def run(stop: Column, i: Column) -> Column:
+        last = F.coalesce(F.get("stops", i - 1), F.lit(-1))
+        end = F.get("s", stop)
+        return F.struct(end["key"].alias("key"), stop.alias("depth"), end["words"].alias("words"),
+                        F.slice("before", last + 2, stop - last).alias("before"))
+
+    return listed.select("conv_id", F.transform("stops", run).cast(_RUNS).alias("path"))
+
+
 def _same_conversations(paths: DataFrame) -> DataFrame:
     """``conv_id`` (smallest), ``n_convs`` and ``ends_sha256`` of each set of equal conversations.
 
@@ -95,38 +118,39 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
 
     Turns go by ``turn``, null first; turns that tie go by a digest of what they say. A null role or text is empty,
     a repeated row a turn of its own. Rows without ``conv_id`` take no part. ``conversations`` may list ids, also of
-    conversations without any turn; others are then left out. No conversation gives no node. Each depth is a Spark
-    job, and a conversation is held by one task as 24 bytes a turn.
+    conversations without any turn; others are then left out. No conversation gives no node. One task holds a
+    conversation as 24 bytes a turn. There is a Spark job for each time that a conversation parts from others, not for
+    each turn; only conversations that are all beginnings of each other need as many jobs as turns.
     """
     spark = turns.sparkSession
     root = run_location(spark, "conversation_trie")
     paths = materialize(_paths(turns, conversations))
-    _same_conversations(paths).join(paths, "conv_id").withColumn("depth", F.size("path") - 1).hint("rebalance", "depth") \
-        .write.partitionBy("depth").parquet(f"{root}/ended")
-    ended = spark.read.schema(f"conv_id {dict(paths.dtypes)['conv_id']}, n_convs long, ends_sha256 string, path {_PATH}, depth int") \
+    distinct = materialize(_same_conversations(paths))
+    _runs(paths.join(distinct, "conv_id", "left_semi")).join(distinct, "conv_id").withColumn("level", F.size("path") - 1) \
+        .hint("rebalance", "level").write.partitionBy("level").parquet(f"{root}/ended")
+    kind = dict(paths.dtypes)["conv_id"]
+    ended = spark.read.schema(f"conv_id {kind}, n_convs long, ends_sha256 string, path {_RUNS}, level int") \
         .parquet(f"{root}/ended").withColumns({c: F.lit(0).cast("long") for c in ("children", "leaves", "saved")})
-    deepest = ended.agg(F.max("depth")).first()[0]
-    left = ended.limit(0).drop("depth")
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
-        met = ended.where(F.col("depth") == depth).drop("depth").unionByName(left)
-        nodes = met.groupBy(F.element_at("path", -1)["key"].alias("key")).agg(
+    left = ended.limit(0).drop("level")
+    end = F.element_at("path", -1)
+    for level in range(ended.agg(F.max("level")).first()[0] or 0, -1, -1):
+        met = ended.where(F.col("level") == level).drop("level").unionByName(left)
+        nodes = met.groupBy(end["key"].alias("key")).agg(
             F.first("path").alias("path"), F.min("conv_id").alias("conv_id"), F.max("ends_sha256").alias("ends_sha256"),
-            *(F.sum(c).alias(c) for c in ("n_convs", "children", "leaves", "saved")))
-        nodes = nodes.withColumns({
-            "leaves": F.greatest("leaves", F.lit(1)),
-            "saved": F.col("saved") + (F.col("n_convs") - 1) * F.element_at("path", -1)["words"],
-            "parent": F.get("path", F.size("path") - 2)["key"]})
-        nodes.write.parquet(f"{root}/nodes/depth={depth}")
-        left = spark.read.schema(nodes.schema).parquet(f"{root}/nodes/depth={depth}").select(
+            *(F.sum(c).alias(c) for c in ("n_convs", "children", "leaves", "saved"))) \
+            .withColumns({"leaves": F.greatest("leaves", F.lit(1)), "parent": F.get("path", F.size("path") - 2)["key"]})
+        nodes.write.parquet(f"{root}/nodes/level={level}")
+        left = spark.read.schema(nodes.schema).parquet(f"{root}/nodes/level={level}").select(
             "conv_id", "n_convs", F.lit(None).cast("string").alias("ends_sha256"),
-            F.slice("path", 1, F.size("path") - 1).alias("path"), F.lit(1).cast("long").alias("children"), "leaves", "saved")
-    if deepest is None:
-        return ended.select("conv_id", F.col("depth").cast("long"), F.col("conv_id").alias("parent_conv_id"), "n_convs",
-                            F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"),
-                            F.col("saved").alias("saved_tokens"), "ends_sha256")
-    nodes = spark.read.parquet(f"{root}/nodes")
-    parents = nodes.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return nodes.join(parents, "parent", "left").select(
-        "conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", F.col("children").alias("n_children"),
-        F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"),
-        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+            F.slice("path", 1, F.size("path") - 1).alias("path"), F.lit(1).cast("long").alias("children"), "leaves",
+            (F.col("saved") + (F.col("n_convs") - 1) * (end["words"] - F.get(end["before"], F.lit(0)))).alias("saved"))
+    runs = spark.read.schema(nodes.schema).parquet(f"{root}/nodes")
+    parents = runs.select(F.col("key").alias("parent"), F.col("conv_id").alias("above"))
+    each = runs.join(parents, "parent", "left").withColumn("end", end).select("*", F.posexplode("end.before").alias("i", "before"))
+    last = F.col("i") == F.size("end.before") - 1
+    return each.select(
+        "conv_id", (F.col("end.depth") - F.size("end.before") + 1 + F.col("i")).cast("long").alias("depth"),
+        F.when(F.col("i") == 0, F.col("above")).otherwise(F.col("conv_id")).alias("parent_conv_id"), "n_convs",
+        F.when(last, F.col("children")).otherwise(1).alias("n_children"), F.col("leaves").alias("n_leaves"),
+        (F.col("saved") + (F.col("n_convs") - 1) * (F.col("end.words") - F.col("before"))).alias("saved_tokens"),
+        F.when(last & F.col("ends_sha256").isNotNull(), F.col("ends_sha256")).otherwise(F.sha2(F.lit(""), 256)).alias("ends_sha256"))

@@ -42,7 +42,9 @@ def test_equals_a_plain_trie(spark):
     turns += [(conv, 0, "user", "hello") for conv in range(1000, 1400)]  # a third of all are the same
     turns += [(2000, None, None, None), (2000, 1, "user", ""), (2001, None, "", ""), (2001, 5, "user", None),
               (2002, 1, "use", "r"), (2003, 1, "user", ""), (2004, 3, "user", "twice"), (2004, 4, "user", "twice")]
-    ids = [*range(300), *range(1000, 1400), *range(2000, 2006)]
+    turns += [(3000 + i, turn, "user", f"long talk {turn}") for i, n in enumerate((60, 60, 90, 200)) for turn in range(n)]
+    turns += [(3004, turn, "user", f"long talk {turn if turn < 150 else 0}") for turn in range(170)]
+    ids = [*range(300), *range(3000, 3005), *range(1000, 1400), *range(2000, 2006)]
     rows = spark.createDataFrame([(*t, 7, "x") for t in turns] + [(None, 0, "user", "of nobody", 7, "x")], TURNS)
     convs = spark.createDataFrame([(i,) for i in [*ids, ids[0]]], "conv_id long")
     assert Counter(map(tuple, prefix_trie(rows.repartition(5), convs).collect())) == plain_trie(turns, ids)
