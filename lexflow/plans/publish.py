@@ -2,8 +2,9 @@
 
 The active copy is whatever the latest row of the publication state table
 points at. A run writes the standby copy to a fresh folder, never over the
-active one, counts its rows, and appends a state row last: readers switch only
-when that row says the gate passed, and keep the old tables otherwise.
+active one, counts its rows, and appends a state row. The row counts once a file
+for its version names the run; only one run can make that file. Readers switch only
+when the row says the gate passed, and keep the old tables otherwise.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import upserts as up
-from ..session import path_exists, run_location
+from ..session import path_exists, run_location, write_once
 from ..sources.event_log import table_stream_location
-from ..streaming import ingest
+from ..streaming import ingest, resume
 from ..tables import load
 from .law_tables import (LAW_OUTPUT, REPLAYED_LAWS_SQL, TABLE_COUNTS_SQL, UPSERT_LAWS_SQL, count_tables,
                          replayed_tables)
@@ -76,14 +77,22 @@ def publication_gate(spark: SparkSession, data_dir: str, threshold: float = GATE
     return gate(_totals(active_copy(spark, data_dir)), _totals(replayed_tables(spark, data_dir)), threshold)
 
 
-def _state(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/publication_state"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+class PublicationConflict(RuntimeError):
+    """Another run has published since this one started."""
+
+
+def publication_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The state rows of all publications under ``root`` (None before the first)."""
+    if not path_exists(spark, f"{root}/versions"):
+        return None
+    made = spark.read.text(f"{root}/versions").select(
+        F.split("value", " ")[0].cast("long").alias("version"), F.split("value", " ")[1].alias("run_id"))
+    return spark.read.parquet(f"{root}/publication_state").join(made, ["version", "run_id"], "left_semi")
 
 
 def current_state(spark: SparkSession, root: str) -> Row | None:
     """The latest publication state row (None before the first publication)."""
-    st = _state(spark, root)
+    st = publication_log(spark, root)
     if st is None:
         return None
     return st.agg(F.max_by(F.struct("*"), "version").alias("s")).first()["s"]
@@ -98,23 +107,28 @@ def active_colour(spark: SparkSession, root: str) -> str:
 def active_tables(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     """The law tables readers should use: those of the latest state row that passed the
     gate (None before the first passing publication). A failed run never changes this."""
-    st = _state(spark, root)
+    st = publication_log(spark, root)
     if st is None:
         return None
-    path = st.filter(F.col("validation") == "VALID").agg(F.max_by("tables_path", "version")).first()[0]
-    if path is None:
+    last = st.filter(F.col("validation") != "INVALID").agg(F.max_by(F.struct("tables_path"), "version").alias("t")).first()["t"]
+    if last is None or last["tables_path"] is None:
         return None
-    return {n: spark.read.parquet(f"{path}/{n}") for n in TABLE_KEYS}
+    return {n: spark.read.parquet(f"{last['tables_path']}/{n}") for n in TABLE_KEYS}
 
 
 def publish(spark: SparkSession, root: str, run_id: str, standby_tables, active_total: DataFrame,
-            as_of: str, active_before: str | None = None, threshold: float = GATE_THRESHOLD) -> DataFrame:
+            as_of: str, active_before: str | None = None, threshold: float = GATE_THRESHOLD,
+            based_on: int | None = None) -> DataFrame:
     """Gate the written standby copy and append the state row that flips (or keeps) the pointer.
 
-    The row is written last; until then readers keep resolving the previous tables.
+    ``based_on`` is the version that was current when the run started (0 before the first; by default the current
+    one). If another run has published since, this one stops with a PublicationConflict and readers see nothing of it.
     """
     previous = current_state(spark, root)
-    version = 1 if previous is None else previous["version"] + 1
+    current = 0 if previous is None else previous["version"]
+    version = (current if based_on is None else based_on) + 1
+    if version <= current:
+        raise PublicationConflict(f"version {version} of {root} was published by {previous['run_id']}")
     if active_before is None:
         active_before = previous["active_color"] if previous is not None else DEFAULT_ACTIVE
     standby_color = COLOURS[1] if active_before == COLOURS[0] else COLOURS[0]
@@ -129,11 +143,49 @@ def publish(spark: SparkSession, root: str, run_id: str, standby_tables, active_
         F.when(F.col("passed"), "VALID").otherwise("INVALID").alias("validation"),
         F.when(F.col("passed"), "COMPLETED").otherwise("FAILED").alias("sync_status"),
         F.lit(as_of).cast("timestamp").alias("published_at"))
-    row.write.mode("append").parquet(f"{root}/publication_state")
-    return (spark.read.parquet(f"{root}/publication_state").filter(F.col("version") == version)
+    _commit(spark, root, version, run_id, row)
+    return (publication_log(spark, root).filter(F.col("version") == version)
             .select("active_before", "active_after", "active_total", "standby_total", "validation", "sync_status"))
 
 
+def _commit(spark: SparkSession, root: str, version: int, run_id: str, row: DataFrame) -> None:
+    """Append a state row, then make it count."""
+    row.write.mode("append").parquet(f"{root}/publication_state")
+    try:
+        write_once(spark, f"{root}/versions/{version:08d}", f"{version} {run_id}")
+    except FileExistsError as e:
+        raise PublicationConflict(f"version {version} of {root} was published meanwhile") from e
+
+
+def roll_back(spark: SparkSession, root: str, as_of: str) -> bool:
+    """Put readers back on the colour and tables from before the last publication that switched them.
+
+    Appends a state row of its own and leaves all files. False, and no row, if there is no such publication; one that
+    was rolled back before does not count again.
+    """
+    log = publication_log(spark, root)
+    rows = [] if log is None else sorted(log.collect(), key=lambda r: r["version"])
+    seen: list[Row | None] = [None]  # the publications that readers could go back to, the one they see last
+    for r in rows:
+        if r["validation"] == "ROLLED_BACK":
+            seen.pop()
+        elif r["validation"] == "VALID":
+            seen.append(r)
+    if len(seen) == 1:
+        return False
+    now, before = seen[-1], seen[-2]
+    version, run_id = rows[-1]["version"] + 1, new_run_id()
+    colour = now["active_before"]
+    row = log.where(F.col("version") == now["version"]).withColumns({
+        "version": F.lit(version).cast("long"), "run_id": F.lit(run_id), "active_before": F.lit(now["active_color"]),
+        "active_after": F.lit(colour), "active_color": F.lit(colour),
+        "tables_path": F.lit(None if before is None else before["tables_path"]).cast("string"),
+        "active_total": F.col("standby_total"), "standby_total": F.col("active_total"),
+        "validation": F.lit("ROLLED_BACK"), "sync_status": F.lit("COMPLETED"), "published_at": F.lit(as_of).cast("timestamp")})
+    _commit(spark, root, version, run_id, row)
+    return True
+
+
 def new_run_id() -> str:
     return f"run-{uuid.uuid4().hex}"
 
@@ -144,37 +196,60 @@ def starting_tables(spark: SparkSession, root: str, data_dir: str) -> tuple[Data
     return tuple(published.values()) if published else active_copy(spark, data_dir)
 
 
+def publish_new_records(spark: SparkSession, root: str, log_folder: str, base: tuple[DataFrame, DataFrame, DataFrame],
+                        as_of: str, file_pattern: str | None = None) -> DataFrame:
+    """Apply what the log has got since the last run under ``root`` to a standby copy, check it, and switch readers.
+
+    ``base`` are the law tables before the first run. Published tables keep their files. The run stops with a
+    PublicationConflict if another one publishes under ``root`` meanwhile.
+    """
+    run_id, previous = new_run_id(), current_state(spark, root)
+    published, folder, store = active_tables(spark, root), f"{root}/{run_id}/standby", f"{root}/ingest"
+    active = tuple(published.values()) if published else base
+    ingest.run_ingest(spark, log_folder, store, file_pattern=file_pattern)
+    run = resume.apply_new_records(spark, store, base, folder)
+    if run is None:
+        runs = resume.finished_runs(spark, store)
+        standby = stage(resume.run_tables(spark, runs[-1]) if runs else active, folder, spark)
+    else:
+        standby = resume.run_tables(spark, run)
+    return publish(spark, root, run_id, standby, _totals(active), as_of, based_on=0 if previous is None else previous["version"])
+
+
 def publish_law_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of: str = "2026-04-01 00:00:00") -> DataFrame:
     """Ingest the log into a standby copy, check it, and flip the active pointer if it passes.
 
-    A later run with the same ``out_dir`` builds on the tables published there and leaves their files alone.
+    A later run with the same ``out_dir`` goes on from there (see publish_new_records).
     """
-    root = out_dir or run_location(spark, "publication")
-    run_id = new_run_id()
-    active = starting_tables(spark, root, data_dir)
-    ingest_dir = f"{root}/{run_id}/ingest"
     folder, pattern = table_stream_location(spark, data_dir)
-    ingest.run_ingest(spark, folder, ingest_dir, file_pattern=pattern)
-    standby = stage(ingest.fold_tables(spark, ingest_dir, *active), f"{root}/{run_id}/standby", spark)
-    return publish(spark, root, run_id, standby, _totals(active), as_of)
+    return publish_new_records(spark, out_dir or run_location(spark, "publication"), folder, active_copy(spark, data_dir), as_of, pattern)
 
 
-def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drain the event log as a stream into the law tables and return the law list."""
-    root = out_dir or run_location(spark, "ingest")
+def _read_log(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Let the stream of ``store`` read what the event log has got since it last did."""
     folder, pattern = table_stream_location(spark, data_dir)
-    ingest.run_ingest(spark, folder, f"{root}/ingest", file_pattern=pattern)
-    tables = stage(ingest.fold_tables(spark, f"{root}/ingest", load(spark, data_dir, "laws")),
-                   f"{root}/tables", spark)
-    return tables[0].select(*LAW_OUTPUT)
+    ingest.run_ingest(spark, folder, store, file_pattern=pattern)
+
+
+def ingest_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drain the event log as a stream and return the law list.
+
+    Below ``out_dir`` each run leaves the three law tables, its dead letters, its job status events and its counters
+    (see ``lexflow.streaming.resume``); a later run goes on from there.
+    """
+    store = out_dir or run_location(spark, "ingest")
+    _read_log(spark, data_dir, store)
+    base = active_copy(spark, data_dir)
+    resume.apply_new_records(spark, store, base)
+    runs = resume.finished_runs(spark, store)
+    return (resume.run_tables(spark, runs[-1]) if runs else base)[0].select(*LAW_OUTPUT)
 
 
 def _drained(spark: SparkSession, data_dir: str) -> str:
     """The folder of a new ingestion run that has read the whole event log."""
     out = run_location(spark, "ingest")
-    folder, pattern = table_stream_location(spark, data_dir)
-    ingest.run_ingest(spark, folder, out, file_pattern=pattern)
+    _read_log(spark, data_dir, out)
     return out
 
 

@@ -8,6 +8,7 @@ its warehouse folder.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` with ``text``, whole or not at all.
+
+    Of several writers that try at once, one succeeds; the others get a FileExistsError.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    fs.mkdirs(target.getParent())
+    if fs.getUri().getScheme() == "file":  # Hadoop looks for the file before it renames; a link is one step
+        local = draft.toUri().getPath()
+        with open(local, "w", encoding="utf-8") as f:
+            f.write(text)
+        try:
+            os.link(local, target.toUri().getPath())
+        finally:
+            os.unlink(local)
+        return
+    out = fs.create(draft)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.NONE
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(draft, target, options)
+    except Exception as e:
+        fs.delete(draft, False)
+        if fs.exists(target):
+            raise FileExistsError(path) from e
+        raise
+
+
 def run_location(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"

@@ -63,15 +63,15 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
 
 
 def stored_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every decoded record that runs into ``out_dir`` have read; damaged files are an error."""
-    empty = _with_rejected(env.decode_envelopes(spark.createDataFrame([], EVENT_LOG)))
+    """Every decoded record that runs into ``out_dir`` have read, with its ``batch_id``; damaged files are an error."""
+    empty = _with_rejected(env.decode_envelopes(spark.createDataFrame([], EVENT_LOG))).withColumn("batch_id", F.lit(0).cast("long"))
     path = f"{out_dir}/records"
     return spark.read.schema(empty.schema).parquet(path).select(empty.columns) if path_exists(spark, path) else empty
 
 
 def ingested_events(spark: SparkSession, out_dir: str, payload_topics: list[str] | None = None) -> DataFrame:
     """The first valid record of each event id among the stored records, with its branch."""
-    return env.route_events(env.first_per_event(stored_records(spark, out_dir).drop("rejected"),
+    return env.route_events(env.first_per_event(stored_records(spark, out_dir).drop("rejected", "batch_id"),
                                                 payload_topics=payload_topics))
 
 
@@ -81,8 +81,13 @@ def dead_letters(spark: SparkSession, out_dir: str, consumer_group: str = "legal
 
 
 def job_status_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The batch-status events, one row each; counts that are no integers are null."""
-    events = ingested_events(spark, out_dir).where(F.col("route") == "batch_status")
+    """The batch-status events among the stored records, one row each."""
+    return status_rows(ingested_events(spark, out_dir))
+
+
+def status_rows(events: DataFrame) -> DataFrame:
+    """The batch-status events among routed events; counts that are no integers are null."""
+    events = events.where(F.col("route") == "batch_status")
     return env.with_payload(events).select(
         "partition", "offset", "event_id", "event_type", "event_time", F.col("p.job_id").alias("job_id"),
         F.col("p.job_type").alias("job_type"), F.col("p.processed_count").try_cast("long").alias("processed_count"),
