@@ -57,9 +57,10 @@ def row_key(row_id: Column, content: Column) -> Column:
 
 def without_rows(docs: DataFrame, key: Column, lost: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in ``lost._key``; of rows that share a key, one stays."""
-    rows = docs.withColumn("_key", key).join(lost, "_key", "left_anti")
+    # The whole row in one column: no name of docs can clash with those used here.
+    rows = docs.select(F.struct("*").alias("_doc"), key.alias("_key")).join(lost, "_key", "left_anti")
     same = Window.partitionBy("_key").orderBy("_key")
-    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+    return rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select("_doc.*")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

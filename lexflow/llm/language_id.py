@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from ..tables import load
 from .words import text_chunks, use_small_batches
 
-#: Labelled texts per language that a model is fitted on, and the bytes that it takes of each.
+#: A model is fitted on whole labelled texts of up to so many characters, at most so many of each language, and takes
+#: no further one once it has so many bytes of the language.
+SAMPLE_CHARS = 4096
 SAMPLE_TEXTS = 64
-SAMPLE_BYTES = 512
+SAMPLE_BYTES = 32_768
 #: Texts are parsed in stretches of so many bytes at once.
 STRETCH = 256
 UNKNOWN = "und"
@@ -99,19 +101,23 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
-    """A model from a bounded sample: the first bytes of ``sample_texts`` texts per language, picked by id hash.
+                  sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES,
+                  sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
+    """A model from a bounded sample of whole texts, picked by id hash.
 
-    Rows without text or label are not used. With no usable row, the model knows no language.
+    Rows without text or label and texts above ``sample_chars`` characters are not used; a language that has no other
+    is not learnt. With no usable row, the model knows no language.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
+    usable = labelled.where(F.col(lang_col).isNotNull() & F.length(text_col).between(1, sample_chars))
     pick = Window.partitionBy("lang").orderBy("_h", "_id")
     chosen = usable.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("_h"), F.col(id_col).alias("_id"),
-                           F.substring(text_col, 1, sample_bytes).alias("text")) \
+                           F.col(text_col).alias("text")) \
         .withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= sample_texts)
     samples: dict[str, bytes] = {}
     for r in sorted(chosen.select("lang", "_n", "text").collect()):
-        samples[r["lang"]] = samples.get(r["lang"], b"") + r["text"].encode()[:sample_bytes] + b" "
+        so_far = samples.get(r["lang"], b"")
+        if len(so_far) < sample_bytes:
+            samples[r["lang"]] = so_far + r["text"].encode() + b" "
     return LanguageModel(samples)
 
 
@@ -136,9 +142,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         return pd.DataFrame({"lang_pred": np.array(model.languages, object)[best], "score": score}, index=texts.index)
 
     readable = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
-    judged = docs.drop("lang_pred", "score").withColumn("_readable", readable).withColumn("_j", judge(F.col(text_col)))
-    return judged.withColumn("lang_pred", F.when(F.col("_readable"), F.col("_j.lang_pred")).otherwise(UNKNOWN)) \
-        .withColumn("score", F.when(F.col("_readable"), F.col("_j.score")).otherwise(0.0)).drop("_readable", "_j")
+    kept = [F.col("_doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    judged = docs.select(F.struct("*").alias("_doc"), readable.alias("_readable"), judge(F.col(text_col)).alias("_j"))
+    return judged.select(*kept, F.when(F.col("_readable"), F.col("_j.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+                         F.when(F.col("_readable"), F.col("_j.score")).otherwise(0.0).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

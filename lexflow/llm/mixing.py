@@ -181,10 +181,10 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return pd.Series(out)
 
     same = Window.partitionBy("_key").orderBy("_key")
-    found = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.xxhash64(text_col))).join(taken, "_key") \
+    found = docs.select(F.struct("*").alias("_doc"), F.xxhash64(F.col(id_col), F.xxhash64(text_col)).alias("_key")).join(taken, "_key") \
         .withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-    found = found.withColumn("_text", F.explode(cut(F.col(text_col), F.col("_taken"))))
-    return found.select([F.col("_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    found = found.withColumn("_text", F.explode(cut(F.col("_doc")[text_col], F.col("_taken"))))
+    return found.select([(F.col("_text") if c == text_col else F.col("_doc")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

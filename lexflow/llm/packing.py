@@ -30,11 +30,11 @@ WEIGHTS = (1.0, 1e-3, 1e-3)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", id_bytes: int = 4) -> DataFrame:
     """Each document's ids and the separator, cut to pieces of at most ``sequence_tokens``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, unsigned 32-bit numbers,
-    little-endian. Only longer documents are cut; their first piece takes the remainder. A null or empty
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, unsigned numbers of ``id_bytes`` bytes,
+    little-endian; two bytes hold the ids of a tokenizer with up to 65,536. Only longer documents are cut; their first piece takes the remainder. A null or empty
     text gives one piece with the separator alone.
     """
     use_small_batches(docs.sparkSession)
@@ -53,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence_tokens:
                     names=["doc_id", "piece", "start", "length", "ids"])
 
             for row, ids in enumerate(encoder.encode(b["text"])):
-                ids = np.append(ids, np.uint32(SEPARATOR)).astype("<u4")
+                ids = np.append(ids, np.uint32(SEPARATOR)).astype(f"<u{id_bytes}")
                 edges = [0, *range(len(ids) % sequence_tokens or sequence_tokens, len(ids) + 1, sequence_tokens)]
                 for i, (a, z) in enumerate(zip(edges[:-1], edges[1:])):
                     rows.append(row), pieces.append(i), starts.append(a), lengths.append(z - a)
