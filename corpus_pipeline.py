@@ -22,9 +22,10 @@ MIX_BLOCK_WORDS = 1024
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told, with it where they had no label; those without a letter go."""
     model = fit_languages(docs.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()))
-    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select([lang if c == "lang" else c for c in docs.columns])
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +44,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in sequences of 2048 tokens."""
-    return pack(token_pieces(docs).drop("ids"))
+    """Every document's pieces with their token ids, in two bytes each, and their place in sequences of 2048 tokens.
+
+    ``lexflow.llm.packing.packed_sequences`` joins them to the sequences.
+    """
+    return pack(token_pieces(docs, id_bytes=2))
 
 
 STAGES = [
