@@ -52,7 +52,7 @@ def test_phrases_equal_a_plain_parser(spark):
 
     def phrases(text, sample):
         """Longest matches from the left; each letter that no phrase has costs one more."""
-        n, phrase = 1, ""
+        n, phrase = min(len(text), 1), ""
         for letter in text:
             if phrase + letter not in sample:
                 n, phrase = n + 1, ""
