@@ -12,7 +12,7 @@ from ..operators import envelopes as env
 from ..operators import events as ev_ops
 from ..operators import keys, payloads
 from ..schemas import ARTICLE_TOPIC, BATCH_TOPIC, CONTENT_TOPIC, LAW_TOPIC, TOPIC_PARTITIONS
-from ..session import materialize, run_location
+from ..session import matching_paths, materialize, run_location
 from ..sources import event_log
 from ..streaming import ingest
 from ..tables import load
@@ -97,9 +97,11 @@ def _batch_record(spark: SparkSession, run_id: str, event_type: str, processed:
 
 
 def daily_produce_events(spark: SparkSession, data_dir: str, run_date: str | None = None,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, earlier_logs: list[str] | None = None) -> DataFrame:
     """Shape acquired documents (all days, or ``run_date`` only), write their events to a
-    new log with a batch start and outcome, and return the events as written."""
+    new log with a batch start and outcome, and return the events as written.
+
+    Offsets go on from the end of the event log and of ``earlier_logs``, which earlier runs have written."""
     docs = load(spark, data_dir, "source_documents")
     if run_date is not None:
         docs = docs.filter(F.to_date("acquired_at") == F.lit(run_date).cast("date"))
@@ -109,7 +111,11 @@ def daily_produce_events(spark: SparkSession, data_dir: str, run_date: str | Non
     bounds = docs.agg(F.min("acquired_at").alias("t0"), F.max("acquired_at").alias("t1")).first()
     t0 = F.lit(bounds["t0"]).cast("timestamp") if bounds["t0"] is not None else F.current_timestamp()
     t1 = F.lit(bounds["t1"]).cast("timestamp") if bounds["t1"] is not None else t0
-    ends = materialize(load(spark, data_dir, "event_log").groupBy("topic", "partition").agg(F.max("offset").alias("end")))
+    position = ["topic", "partition", "offset"]
+    logs = load(spark, data_dir, "event_log").select(position)
+    for path in earlier_logs or []:
+        logs = logs.unionByName(event_log.read_written_log(spark, path).select(position))
+    ends = materialize(logs.groupBy("topic", "partition").agg(F.max("offset").alias("end")))
     last = ends.filter((F.col("topic") == BATCH_TOPIC) & (F.col("partition") == 0)).agg(F.max("end")).first()[0]
     start = 0 if last is None else last + 1
     event_log.write_event_log(_batch_record(spark, run_id, "BATCH_STARTED", F.lit(0), F.lit(0), t0, start), log_path)
@@ -145,7 +151,7 @@ def daily_law_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = out_dir or run_location(spark, "daily_refresh")
     run_id = publish.new_run_id()
     produced = f"{root}/{run_id}/produced"
-    daily_produce_events(spark, data_dir, out_dir=produced)
+    daily_produce_events(spark, data_dir, out_dir=produced, earlier_logs=matching_paths(spark, f"{root}/*/produced/event_log"))
     extra = event_log.stream_event_log(spark, f"{produced}/event_log").select(*event_log.LOG_COLUMNS)
     ingest_dir = f"{root}/{run_id}/ingest"
     folder, pattern = event_log.table_stream_location(spark, data_dir)

@@ -53,6 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a Hadoop glob pattern matches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [s.getPath().toString() for s in found or []]
+
+
 def write_once(spark: SparkSession, path: str, text: str) -> None:
     """Create the small file ``path`` with ``text``, whole or not at all.
 

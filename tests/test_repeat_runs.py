@@ -47,6 +47,15 @@ def test_produced_events_go_on_from_the_end_of_the_log(spark, tmp_path):
         assert r["first"] == (-1 if r["end"] is None else r["end"]) + 1 and r["last"] - r["first"] + 1 == r["n"]
 
 
+def test_two_daily_runs_never_share_a_position(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for _ in range(2):
+        daily.daily_law_refresh(spark, data, out_dir=str(tmp_path))
+    logs = glob.glob(f"{tmp_path}/*/produced/event_log")
+    at = [r for log in logs for r in event_log.read_written_log(spark, log).select("topic", "partition", "offset").collect()]
+    assert len(logs) == 2 and len(at) == len(set(at)) > 0
+
+
 def test_an_impossible_date_and_a_backslash_are_data(spark):
     form = ("id string, title string, content string, doc_type string, category string, source string, "
             "published_date timestamp, created_at timestamp, updated_at timestamp, status string, metadata string")

@@ -70,6 +70,16 @@ def test_only_one_writer_makes_a_file(spark, tmp_path):
     assert (tmp_path / "v" / "1").read_text() == "first" and os.listdir(tmp_path / "v") == ["1"]
 
 
+def test_only_one_writer_makes_a_file_in_a_mounted_store(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.once.link./store", f"file://{tmp_path}")
+    write_once(spark, "viewfs://once/store/v/1", "first")
+    with pytest.raises(FileExistsError):
+        write_once(spark, "viewfs://once/store/v/1", "second")
+    assert (tmp_path / "v" / "1").read_text() == "first"
+    assert [f for f in os.listdir(tmp_path / "v") if not f.startswith(".")] == ["1"]
+
+
 def test_of_two_publications_at_once_one_wins(spark, tmp_path):
     data, root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
     tables = publish.active_copy(spark, data)
