@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbering import number_rows
+
 LEVELS = ["INFO", "WARNING", "ERROR", "CRITICAL"]
 # Chat channels that receive each alert level.
 CHANNELS_OF_LEVEL = {
@@ -54,3 +56,21 @@ def render_alerts(jobs: DataFrame) -> DataFrame:
             .withColumn("level", level)
             .select("job_id", "level", channels_of(F.col("level")).alias("channels"), text.alias("text"),
                     lines.alias("details_shown")))
+
+
+def escalate_failures(outcomes: DataFrame, streak: int = 3) -> DataFrame:
+    """A critical alert at the third of each unbroken run of at least three (``streak``) failed jobs.
+
+    ``outcomes`` has the BATCH_COMPLETED and BATCH_FAILED events of all jobs. A failure's number among all outcomes
+    less its number among failures is the same throughout a run, so no task needs to see a run whole.
+    """
+    order = ["event_time", "partition", "offset"]
+    failed = number_rows(outcomes, order, "n").where(F.col("event_type") == "BATCH_FAILED")
+    failed = number_rows(failed, order, "f").withColumn("run", F.col("n") - F.col("f"))
+    runs = failed.groupBy("run").agg(F.min("f").alias("first"), F.count("*").alias("failures")).where(F.col("failures") >= streak)
+    early = failed.join(runs, "run").where(F.col("f") < F.col("first") + streak) \
+        .groupBy("run", "failures").agg(F.sort_array(F.collect_list(F.struct("f", *order, "job_id"))).alias("e"))
+    last = F.element_at("e", -1)
+    return early.select(last["partition"].alias("partition"), last["offset"].alias("offset"), last["event_time"].alias("raised_at"),
+                        F.col("e.job_id").alias("job_ids"), "failures", F.lit("CRITICAL").alias("level"),
+                        channels_of(F.lit("CRITICAL")).alias("channels"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_law_date
+from ..functions.numbering import number_rows, number_within
 from .envelopes import blank, with_payload
 
 
@@ -76,3 +77,19 @@ def article_changes(routed: DataFrame) -> DataFrame:
                 F.coalesce(F.col("a.article_content"), F.lit("")).alias("article_content"),
                 _order(F.col("pos")).alias("ord"),
             ))
+
+
+def article_amendments(changes: DataFrame) -> DataFrame:
+    """Article changes that give an article another title or text than it had just before, with both wordings.
+
+    Each change meets the one before it by its row number, so an article that changes very often is spread over tasks.
+    """
+    article = ["law_key", "article_no"]
+    rows = number_rows(changes.select(*article, "article_title", "article_content", "ord"), [*article, "ord"], "n")
+    before = rows.select(*article, (F.col("n") + 1).alias("n"), F.col("article_title").alias("old_title"),
+                         F.col("article_content").alias("old_content"))
+    amended = rows.join(before, [*article, "n"]) \
+        .where((F.col("article_title") != F.col("old_title")) | (F.col("article_content") != F.col("old_content")))
+    return number_within(amended, article, ["n"], "amendment").select(
+        *article, F.col("amendment").cast("int").alias("amendment"), "old_title", F.col("article_title").alias("new_title"),
+        "old_content", F.col("article_content").alias("new_content"), F.col("ord.event_time").alias("changed_at"))

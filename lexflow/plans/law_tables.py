@@ -69,6 +69,11 @@ def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         "law_key", "article_no", "law_id", "article_title", "article_content")
 
 
+def article_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new wording of every amended article, in the order of the changes."""
+    return chg.article_amendments(chg.article_changes(routed(spark, data_dir, [ARTICLE_TOPIC])))
+
+
 def laws_per_ministry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laws per ministry and the latest enforcement date, after replaying the law events."""
     laws = replayed_law_list(spark, data_dir)
@@ -221,6 +226,28 @@ QUALIFY row_number() OVER (PARTITION BY law_key, coalesce(json_extract_string(el
   ORDER BY event_time DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
 """
 
+ARTICLE_AMENDMENTS_SQL = r"""
+WITH r AS (""" + ROUTED_EVENTS_SQL + r"""),
+e AS (
+  SELECT """ + _js("law_id") + r""" AS law_key, event_time, "partition", "offset",
+    unnest(range(coalesce(json_array_length(json_extract(data, '$.articles')), 0)::BIGINT)) AS pos, data
+  FROM r WHERE route = 'article' AND coalesce(""" + _js("law_id") + r""", '') <> ''
+), a AS (
+  SELECT law_key, event_time, "partition", "offset", pos, json_extract(data, '$.articles[' || pos || ']') AS el FROM e
+), w AS (
+  SELECT law_key, event_time, "partition", "offset", pos, coalesce(json_extract_string(el, '$.article_no'), '') AS article_no,
+    coalesce(json_extract_string(el, '$.article_title'), '') AS new_title,
+    coalesce(json_extract_string(el, '$.article_content'), '') AS new_content FROM a
+), b AS (
+  SELECT *, lag(new_title) OVER o AS old_title, lag(new_content) OVER o AS old_content FROM w
+  WINDOW o AS (PARTITION BY law_key, article_no ORDER BY event_time, "partition", "offset", pos)
+)
+SELECT law_key, article_no, row_number() OVER (PARTITION BY law_key, article_no
+    ORDER BY event_time, "partition", "offset", pos)::INTEGER AS amendment,
+  old_title, new_title, old_content, new_content, event_time AS changed_at
+FROM b WHERE old_title <> new_title OR old_content <> new_content
+"""
+
 TABLE_COUNTS_SQL = r"""
 WITH c AS (
   SELECT 'law_list' AS table_name, count(*) AS row_count FROM (""" + REPLAYED_LAWS_SQL + r""")

@@ -1,13 +1,16 @@
-"""Operational reports over the event log: dead letters by reason, late events and hot keys."""
+"""Operational reports over the event log: dead letters by reason, late events, hot keys and failing jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import alerts
 from ..operators import envelopes as env
+from ..schemas import BATCH_TOPIC
+from ..streaming.ingest import status_rows
 from ..tables import load
-from .events import DECODED_RECORDS_SQL, decoded_log, deduplicated
+from .events import DECODED_RECORDS_SQL, ROUTED_EVENTS_SQL, decoded_log, deduplicated, routed
 
 LATE_AFTER_SECONDS = 3600
 TOP_KEYS = 10
@@ -73,3 +76,25 @@ SELECT * FROM (
     key, records, records / topic_records AS share
   FROM c JOIN t USING (topic)) WHERE rank <= 10
 """
+
+
+def escalate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One critical alert for every three or more batch jobs that fail in a row."""
+    outcomes = status_rows(routed(spark, data_dir, [BATCH_TOPIC]))
+    return alerts.escalate_failures(outcomes.where(F.col("event_type").isin("BATCH_COMPLETED", "BATCH_FAILED")))
+
+
+ESCALATE_FAILURES_SQL = r"""
+WITH o AS (
+  SELECT "partition", "offset", event_time, event_type, json_extract_string(data, '$.job_id') AS job_id,
+    count(*) FILTER (event_type = 'BATCH_COMPLETED') OVER (ORDER BY event_time, "partition", "offset") AS run
+  FROM (""" + ROUTED_EVENTS_SQL + r""") WHERE route = 'batch_status' AND event_type IN ('BATCH_COMPLETED', 'BATCH_FAILED')
+), f AS (
+  SELECT *, row_number() OVER w AS n, count(*) OVER (PARTITION BY run) AS failures,
+    lag(job_id, 2) OVER w AS job_1, lag(job_id) OVER w AS job_2
+  FROM o WHERE event_type = 'BATCH_FAILED' WINDOW w AS (PARTITION BY run ORDER BY event_time, "partition", "offset")
+)
+SELECT "partition", "offset", event_time AS raised_at, [job_1, job_2, job_id] AS job_ids, failures, 'CRITICAL' AS level,
+  ['alerts', 'critical'] AS channels
+FROM f WHERE n = 3
+"""

@@ -99,3 +99,26 @@ def test_upsert_laws_rules_and_split(spark):
     twice = up.upsert_laws(whole, _law_changes(spark, c))
     assert sorted(map(tuple, whole.drop("updated_at").collect())) == \
         sorted(map(tuple, twice.select(*whole.columns).drop("updated_at").collect()))
+
+
+def test_three_failures_in_a_row_raise_one_alert(spark):
+    from lexflow.operators.alerts import escalate_failures
+    # Made-up outcomes: two failures, a success, four failures, a success, three failures.
+    kinds = "FFSFFFFSFFF"
+    rows = [(0, i, "BATCH_FAILED" if k == "F" else "BATCH_COMPLETED", None if i == 4 else f"job{i}") for i, k in enumerate(kinds)]
+    outcomes = spark.createDataFrame(rows, "partition int, offset long, event_type string, job_id string") \
+        .selectExpr("*", "timestamp_seconds(offset div 2) AS event_time")
+    got = sorted((r["offset"], r["job_ids"], r["failures"]) for r in escalate_failures(outcomes).collect())
+    assert got == [(5, ["job3", None, "job5"], 4), (10, ["job8", "job9", "job10"], 3)]
+    assert escalate_failures(outcomes.limit(2)).count() == escalate_failures(outcomes.limit(0)).count() == 0
+
+
+def test_only_changed_wordings_are_amendments(spark):
+    from lexflow.operators.changes import article_amendments
+    texts = ["a", "a", "a ", "a", "b"]  # a changed space counts, and so does the way back
+    rows = [("L", "1", "t", x, i) for i, x in enumerate(texts)] + [("L", "2", "t", "a", 9), ("M", "1", "t", "b", 1), ("M", "1", "u", "b", 2)]
+    changes = spark.createDataFrame(rows, "law_key string, article_no string, article_title string, article_content string, at long") \
+        .selectExpr("*", "struct(timestamp_seconds(at) AS event_time, 0 AS partition, at AS offset, 0 AS pos) AS ord")
+    got = sorted(tuple(r)[:7] for r in article_amendments(changes).collect())
+    assert got == [("L", "1", 1, "t", "t", "a", "a "), ("L", "1", 2, "t", "t", "a ", "a"), ("L", "1", 3, "t", "t", "a", "b"),
+                   ("M", "1", 1, "t", "u", "b", "b")]
