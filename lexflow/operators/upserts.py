@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..schemas import LAW_ARTICLES, LAW_CONTENT, LAW_LIST_COLUMNS
 
-def _null_ord():
+
+def no_change():
     """The change-order struct of a stored row (no change)."""
     return F.struct(F.lit(None).cast("timestamp").alias("event_time"), F.lit(None).cast("int").alias("partition"),
                     F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("pos"))
@@ -34,7 +35,7 @@ def upsert_laws(current: DataFrame, changes: DataFrame) -> DataFrame:
         "law_id", F.struct(*cols).alias("stored"),
         F.lit(None).cast(changes.select(F.struct("law_name", "enforcement_date", "law_type", "ministry_name")
                                         .alias("c")).schema["c"].dataType).alias("chg"),
-        F.lit(None).cast("date").alias("prom"), _null_ord().alias("ord"))
+        F.lit(None).cast("date").alias("prom"), no_change().alias("ord"))
     chg = changes.select(
         "law_id", F.lit(None).cast(stored.schema["stored"].dataType).alias("stored"),
         F.struct("law_name", "enforcement_date", "law_type", "ministry_name").alias("chg"),
@@ -88,7 +89,7 @@ def _last_write_wins(current: DataFrame, changes: DataFrame, keys: list[str], va
 
     ``groupBy`` treats null key parts as equal, which makes the key null-safe.
     """
-    stored = current.select(*keys, F.struct(*values).alias("v"), F.lit(0).alias("src"), _null_ord().alias("ord"),
+    stored = current.select(*keys, F.struct(*values).alias("v"), F.lit(0).alias("src"), no_change().alias("ord"),
                             "created_at", "updated_at")
     chg = changes.select(*keys, F.struct(*values).alias("v"), F.lit(1).alias("src"), "ord",
                          F.col("ord.event_time").alias("created_at"), F.col("ord.event_time").alias("updated_at"))
