@@ -3,15 +3,13 @@
 Equal lines are counted once. Two lines that differ by one word changed, added or left out agree once
 that word is deleted in both. So each short line is keyed by every way to delete one word, and equal keys join.
 Long lines may differ by more words. Wherever the changes are, two such lines still share RUN words in a row,
-so they join on marks that every such run has, and their edit distance is then computed.
-Only lines that share a half (short ones) or a mark with another line can match at all; others are never keyed.
+and they share one of their rarest pairs of words. So they join on those, and their edit distance is then computed.
+Only lines that share a half (short ones) or the mark of a run with another line can match at all; others are never keyed.
 Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,8 @@ WORDS_PER_CHANGE = 20
 RUN = 13
 #: Words that a mark is the hash of.
 MARK_WORDS = 6
+#: Bits of a word pair's hash that find its frequency.
+LEVEL_BITS = 16
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -43,13 +43,13 @@ def _bound(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(1), F.floor(F.greatest(a, b) / WORDS_PER_CHANGE).cast("int"))
 
 
-def _marks(words: Column, mark: Callable[[Column, Column], Column] = lambda h, i: h) -> Column:
+def _marks(words: Column) -> Column:
     """The least hash of MARK_WORDS neighbouring words in each run of RUN words: equal runs have equal marks.
 
-    ``mark`` makes the mark from the hash and its place. There must be RUN words or more.
+    There must be RUN words or more.
     """
     hashes = F.transform(F.sequence(F.lit(1), F.size(words) - MARK_WORDS + 1),
-                         lambda i: mark(F.xxhash64(F.slice(words, i, MARK_WORDS)), i))
+                         lambda i: F.xxhash64(F.slice(words, i, MARK_WORDS)))
     runs = F.sequence(F.lit(1), F.size(words) - RUN + 1)
     # The array of one array has the hashes computed once, not once for each run.
     return F.array_distinct(F.get(F.transform(F.array(hashes), lambda h: F.transform(
@@ -68,14 +68,39 @@ def _letters(words: Column) -> Column:
     return F.unhex(F.array_join(F.transform(words, pair), "")).cast("string")
 
 
+def _pair_levels(pairs: DataFrame) -> bytes:
+    """How often the word pairs in ``pairs.g`` occur, as one byte for each group of hashes: four times the logarithm.
+
+    Its size is fixed. It only puts pairs in order, so groups that many pairs share cost time, never a line.
+    """
+    counts = pairs.groupBy(F.shiftrightunsigned("g", 64 - LEVEL_BITS).alias("id")).agg(F.count("*").alias("c"))
+    level = F.lpad(F.hex(F.least(F.lit(255), F.floor(4 * F.log2(1 + F.coalesce("c", F.lit(0)))))), 2, "0")
+    rows = pairs.sparkSession.range(1 << LEVEL_BITS).join(counts, "id", "left").select(F.struct("id", level.alias("x")).alias("r"))
+    return rows.agg(F.unhex(F.array_join(F.transform(F.array_sort(F.collect_list("r")), lambda r: r["x"]), "")).alias("b")).first()["b"]
+
+
+def _rare_pairs(lines: DataFrame) -> DataFrame:
+    """``place``, ``n`` and ``key`` of the rarest neighbouring words of each line.
+
+    A changed word breaks two pairs at most. So of two lines that are k words apart, each has the
+    rarest pair that they share among its 2 * k + 1 rarest. An opening that very many lines share is no key of theirs.
+    """
+    n = F.size("words")
+    pairs = F.array_distinct(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i))))
+    found = materialize(lines.select("place", n.alias("n"), pairs.alias("pairs")))
+    levels = F.lit(_pair_levels(found.select(F.explode("pairs").alias("g"))))
+    ranked = F.array_sort(F.transform("pairs", lambda g: F.struct(
+        F.substring(levels, F.shiftrightunsigned(g, 64 - LEVEL_BITS).cast("int") + 1, F.lit(1)).alias("level"), g.alias("g"))))
+    # The other line may be longer and allow more changes.
+    most = F.greatest(F.lit(1), F.floor(F.col("n") / (WORDS_PER_CHANGE - 1)).cast("int"))
+    return found.select("place", "n", F.explode(F.slice(ranked, 1, 2 * most + 1)).alias("k")).select("place", "n", F.col("k.g").alias("key"))
+
+
 def _near_earlier(lines: DataFrame) -> DataFrame:
     """``place`` of the ``lines`` (``place``, ``words``; 2 * RUN words or more) within their bound of an earlier one."""
-    marks = _marks(F.col("words"), lambda h, i: F.struct(h.alias("mark"), i.alias("at")))
-    marked = materialize(lines.select("place", F.size("words").alias("n"), marks.alias("marks"))) \
-        .select("place", "n", F.explode("marks").alias("m")).select("place", "n", "m.mark", "m.at")
-    earlier = marked.select("mark", F.struct("place", "n", "at").alias("e"))
-    most = _bound(F.col("n"), F.col("e.n"))
-    able = (F.col("e.place") < F.col("place")) & (F.abs(F.col("n") - F.col("e.n")) <= most) & (F.abs(F.col("at") - F.col("e.at")) <= most)
+    keyed = materialize(_rare_pairs(lines))
+    earlier = keyed.select("key", F.struct("place", "n").alias("e"))
+    able = (F.col("e.place") < F.col("place")) & (F.abs(F.col("n") - F.col("e.n")) <= _bound(F.col("n"), F.col("e.n")))
 
     def near(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where(able).select("place", F.col("e.place").alias("other")).distinct()
@@ -85,9 +110,9 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
         return both.where("levenshtein(a, b, most) >= 0").select("place").distinct()
 
     # Most lines of a large family are near its earliest; only the others are compared with all before them.
-    least = earlier.groupBy("mark").agg(F.min("e").alias("e"), F.count("*").alias("c")).where("c > 1").drop("c")
-    first = materialize(near(marked.join(least, "mark")))
-    return first.unionByName(near(marked.join(first, "place", "left_anti").join(earlier, "mark")))
+    least = earlier.groupBy("key").agg(F.min("e").alias("e"), F.count("*").alias("c")).where("c > 1").drop("c")
+    first = materialize(near(keyed.join(least, "key")))
+    return first.unionByName(near(keyed.join(first, "place", "left_anti").join(earlier, "key")))
 
 
 def _stored(table: DataFrame) -> DataFrame:

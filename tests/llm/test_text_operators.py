@@ -213,3 +213,16 @@ def test_long_repeated_lines_may_differ_by_one_word_in_twenty(spark):
     got = {r["doc_id"] for r in out.where("n_dropped = 1").collect()}
     apart = [min([distance(w, b) - max(1, max(len(w), len(b)) // 20) for b in lines[:i]], default=1) for i, w in enumerate(lines)]
     assert got == {i for i, d in enumerate(apart) if d <= 0} and 10 < len(got) < 100
+
+
+def test_lines_with_a_common_opening_are_not_all_compared(spark):
+    rng = np.random.default_rng(3)  # made-up lines: the same twenty words, then words of their own
+    opening = " ".join(f"licence{i}" for i in range(20))
+    own = [" ".join(f"v{x}" for x in rng.integers(0, 50_000, 20)) for _ in range(3000)]
+    lines = [f"{opening} {o}" for o in own] + [f"{opening} {o} end" for o in own[:50]] + [f"{opening} {o[:-1]}_ x {o[-3:]}" for o in own[:50]]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    words = rows.select(F.col("doc_id").alias("place"), F.split("text", " ").alias("words"))
+    keys = line_dedup._rare_pairs(words).groupBy("key").count()
+    assert keys.agg(F.max("count")).first()[0] < 50
+    gone = line_dedup.drop_repeated_lines(rows).where("n_dropped > 0").select("doc_id").collect()
+    assert {r["doc_id"] for r in gone} >= set(range(3000, 3050)) and min(r["doc_id"] for r in gone) >= 3000
