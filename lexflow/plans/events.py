@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import envelopes as env
-from ..schemas import CONSUMED_TOPICS, TOPIC_ROUTES
+from ..schemas import ARTICLE_TOPIC, CONTENT_TOPIC, LAW_TOPIC, TOPIC_ROUTES
 from ..tables import load
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -73,8 +73,26 @@ def ingest_counts(events: DataFrame, letters: DataFrame) -> DataFrame:
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters of one ingestion run over the whole log."""
-    return ingest_counts(routed(spark, data_dir, CONSUMED_TOPICS), env.dead_letters(decoded_log(spark, data_dir)))
+    """Counters of one ingestion run over the whole log.
+
+    The log is read once, and only what is counted passes the shuffles: no payload does.
+    """
+    topic, data, consumed = F.col("topic"), F.col("data"), F.col("topic").isin(list(TOPIC_ROUTES))
+    failure = env.dead_letter_reason(topic, F.col("error"), F.col("event_type"), data)
+    articles = F.when(topic == ARTICLE_TOPIC, F.coalesce(F.json_array_length(F.get_json_object(data, "$.articles")), F.lit(0))).otherwise(0)
+    records = env.distinct_records(decoded_log(spark, data_dir).select(
+        *env.RECORD_ORDER, "event_id", F.col("error").isNull().alias("valid"), (consumed & failure.isNotNull()).alias("failed"),
+        (consumed & failure.isNull()).alias("applied"), articles.alias("articles")))
+    # Of each event the first valid record is applied; every record that fails counts.
+    events = records.groupBy("event_id").agg(
+        F.min_by(F.struct("topic", "applied", "articles"), F.when(F.col("valid"), F.struct(*env.RECORD_ORDER))).alias("e"),
+        F.count_if("failed").alias("failed"))
+    applied = F.col("e.applied")
+    return events.agg(
+        F.count_if(applied).alias("processed"), F.coalesce(F.sum("failed"), F.lit(0)).alias("failed"),
+        F.count_if(applied & (F.col("e.topic") == LAW_TOPIC)).alias("laws_stored"),
+        F.count_if(applied & (F.col("e.topic") == CONTENT_TOPIC)).alias("contents_stored"),
+        F.coalesce(F.sum(F.when(applied, F.col("e.articles"))), F.lit(0)).cast("long").alias("articles_stored"))
 
 
 def advance_retries(spark: SparkSession, data_dir: str) -> DataFrame:
