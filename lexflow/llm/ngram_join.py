@@ -5,8 +5,7 @@
 2. Each n-gram of those sets names the smallest set that has it. Two similar sets agree on most of these
    names, so they meet at the name that most n-grams of one of them give (see ``_meeting_points``).
 3. Where sets meet, they go into a prefix tree, n-grams that most sets have first. A set runs through the
-   tree once, sharing the overlap of common beginnings, and leaves a branch as soon as the n-grams that
-   remain cannot reach the threshold.
+   tree once, sharing the overlap of common beginnings, and only if it isn't linked to all the others yet.
 4. The links that join sets found so far to others give the connected components.
 """
 
@@ -148,58 +147,71 @@ def _meeting_points(sets: DataFrame, percent: int, total: int) -> DataFrame:
         .select("key", "point", "n")
 
 
+def _prefix_tree(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The prefix tree of sorted arrays in their order: its n-grams node by node, where each node's begin, and
+    the first set below each node and the first one after these."""
+    nodes: list[tuple[int, int, int, int]] = []
+    path: list[tuple[int, int, int]] = []
+    for j in range(len(sets) + 1):
+        common = 0
+        if 0 < j < len(sets):
+            k = min(len(sets[j - 1]), len(sets[j]))
+            differ = sets[j - 1][:k] != sets[j][:k]
+            at = int(differ.argmax())
+            common = at if differ[at] else k
+        while path and path[-1][2] > common:
+            lo, start, end = path.pop()
+            nodes.append((lo, j, max(start, common), end))
+            if start < common:
+                path.append((lo, start, common))
+        if j < len(sets) and len(sets[j]) > common:
+            path.append((j, common, len(sets[j])))
+    lo, hi, start, end = np.array(nodes).T
+    grams = np.concatenate([sets[i][a:b] for i, _, a, b in nodes])
+    return grams, np.cumsum(end - start) - (end - start), lo, hi
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar distinct sets, enough to connect all that similar pairs connect."""
+    """Links between similar distinct sets, enough to connect all that similar pairs connect.
+
+    One pass over the tree gives a set's overlap with all others. Sets that are linked already need no pass for
+    each other, so the most typical set goes first, then those outside the largest component.
+    """
     size = np.array([len(s) for s in sets])
     _, gram, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    able, left = np.ones(len(sets), bool), 0
+    while able.sum() != left:  # a set has no partner if too few of its n-grams occur in others that may have one
+        left = able.sum()
+        holders = np.bincount(gram[able[owner]], minlength=len(holders))
+        able &= 100 * np.bincount(owner[holders[gram] > 1], minlength=len(sets)) >= percent * size
+    if left < 2:
+        return []
     rank = np.empty(len(holders), np.int64)
     rank[np.argsort(-holders, kind="stable")] = np.arange(len(holders))
     ranked = [np.sort(r) for r in np.split(rank[gram], np.cumsum(size)[:-1])]
-    order = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">u4").tobytes())
+    order = np.array(sorted(np.flatnonzero(able).tolist(), key=lambda i: ranked[i].astype(">u4").tobytes()))
+    typical = (np.bincount(owner, holders[gram]) / size)[order]
     ranked, size = [ranked[i] for i in order], size[order]
-
-    # Each tree node: its sets lo .. hi, their n-grams from .. to in common, its children.
-    nodes: list[tuple[int, int, int, int, list[int], int, int]] = []
-    todo = [(0, len(sets), 0, -1)]
-    while todo:
-        lo, hi, start, parent = todo.pop()
-        a, b = ranked[lo], ranked[hi - 1]
-        k = min(len(a), len(b))
-        differ = np.flatnonzero(a[start:k] != b[start:k])
-        end = start + int(differ[0]) if len(differ) else k
-        if parent >= 0:
-            nodes[parent][4].append(len(nodes))
-        nodes.append((lo, hi, start, end, [], int(size[lo:hi].min()), int(size[lo:hi].max())))
-        if hi - lo > 1:
-            nxt = np.array([r[end] if len(r) > end else -1 for r in ranked[lo:hi]])
-            cuts = [lo, *(lo + 1 + np.flatnonzero(nxt[1:] != nxt[:-1])).tolist(), hi]
-            todo += [(x, y, end, len(nodes) - 1) for x, y in zip(cuts[:-1], cuts[1:])]
-
-    group, links = np.arange(len(sets)), []
-    has = np.zeros(len(holders), bool)
-    for i, own in enumerate(ranked):
-        has[own], n = True, len(own)
-        stack = [(0, 0)]
-        while stack:
-            node, common = stack.pop()
-            lo, hi, start, end, children, least, most = nodes[node]
-            if (group[lo:hi] == group[i]).all():
-                continue
-            part = ranked[lo][start:end]
-            common += int(has[part].sum())
-            left = n - int(np.searchsorted(own, part[-1], "right")) if end > start else n if not end else \
-                n - int(np.searchsorted(own, ranked[lo][end - 1], "right"))
-            m = min(max(end + left, least), most)  # the size of a set below that could be most similar
-            best = common + min(left, m - end)
-            if 100 * best < percent * (n + m - best):
-                continue
-            if hi - lo == 1:
-                links.append((order[i], order[lo]))
-                group[group == group[lo]] = group[i]
-            else:
-                stack += [(c, common) for c in children]
-        has[own] = False
-    return links
+    grams, starts, lo, hi = _prefix_tree(ranked)
+
+    group, links = np.arange(len(order)), []
+    has, todo = np.zeros(len(holders), np.int32), np.ones(len(order), bool)
+    i = int(typical.argmax())
+    while True:
+        has[ranked[i]] = 1
+        found = np.add.reduceat(has[grams], starts)
+        has[ranked[i]] = 0
+        common = np.cumsum(np.bincount(lo, found, len(order) + 1) - np.bincount(hi, found, len(order) + 1))[:-1]
+        near = np.flatnonzero((100 * common >= percent * (size[i] + size - common)) & (group != group[i]))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(int(order[i]), int(order[j])) for j in near[first]]
+        group[np.isin(group, joined)] = group[i]
+        todo[i] = False
+        rest = np.flatnonzero(todo & (group != np.bincount(group[todo], minlength=1).argmax()))
+        if not len(rest):
+            return links
+        i = int(rest[typical[rest].argmax()])
 
 
 def _links(sets: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
