@@ -8,30 +8,37 @@ result is that of a full scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A hundred thousand documents to a block: a billion of them make ten thousand folders.
 DOCS_PER_BLOCK = 100_000
+#: Tasks that write a block, and later read its characters.
+FILES_PER_BLOCK = 8
 GRAM = 3
 
 
-def _grams(text: Column) -> Column:
-    """The distinct runs of GRAM characters in the lower-cased text."""
-    chars = F.split(F.lower(text), "")
-    runs = F.when(F.char_length(text) >= GRAM, F.transform(
-        F.sequence(F.lit(1), F.size(chars) - GRAM + 1), lambda i: F.array_join(F.slice(chars, i, GRAM), "")))
-    return F.array_distinct(F.coalesce(runs, F.array().cast("array<string>")))
+def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``block`` and ``gram`` for each run of GRAM characters in the ``text`` rows of a block, once in a batch."""
+    for batch in batches:
+        for block, texts in batch.groupby("block")["text"]:
+            found = set()
+            for text in texts.dropna():
+                found.update(map("".join, set(zip(*(text[i:] for i in range(GRAM))))))
+            yield pd.DataFrame({"block": block, "gram": sorted(found)})
 
 
 def write_index(docs: DataFrame, path: str, docs_per_block: int = DOCS_PER_BLOCK) -> None:
     """Write ``docs`` (with ``id``, ``title`` and ``content``) in blocks below ``path``, and the index beside them."""
     blocks = docs.count() // docs_per_block + 1
-    (docs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartition("block")
-     .write.partitionBy("block").parquet(f"{path}/documents"))
+    (docs.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+     .repartition("block", F.pmod(F.hash("id"), F.lit(FILES_PER_BLOCK))).write.partitionBy("block").parquet(f"{path}/documents"))
     stored = docs.sparkSession.read.parquet(f"{path}/documents")
-    found = stored.select("block", F.explode(F.array_union(_grams(F.col("title")), _grams(F.col("content")))).alias("gram")).distinct()
+    texts = stored.select("block", F.explode(F.array(F.lower("title"), F.lower("content"))).alias("text"))
+    found = texts.mapInPandas(_grams, "block int, gram string").distinct()
     # Sorted, so that a search skips the row groups without its characters.
     found.repartitionByRange("gram").sortWithinPartitions("gram").write.parquet(f"{path}/grams")
 

@@ -32,3 +32,14 @@ def test_a_rare_text_reads_few_blocks(spark, indexed):
     found = search_index.indexed_documents(spark, path, "100% sure")
     assert 0 < found.count() < docs.count() / 4
     assert "dynamicpruning" in found._jdf.queryExecution().toString().lower()
+
+
+def test_several_tasks_write_a_block(spark, tmp_path):
+    docs = spark.range(400).selectExpr("cast(id AS string) AS id", "'title ' || id AS title", "'text' AS content")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join parts as small as these
+    spark.conf.set(setting, False)
+    try:
+        search_index.write_index(docs, str(tmp_path), docs_per_block=1000)
+    finally:
+        spark.conf.unset(setting)
+    assert len(list((tmp_path / "documents" / "block=0").glob("*.parquet"))) > 1
