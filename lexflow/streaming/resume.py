@@ -28,6 +28,10 @@ TABLES: list[tuple[str, Callable, list[str], Callable]] = [
     ("law_list", chg.law_changes, ["law_id"], up.upsert_laws),
     ("law_content", chg.content_changes, ["law_id", "article_no", "paragraph_no", "item_no"], up.upsert_contents),
     ("law_articles", chg.article_changes, ["law_key", "article_no", "paragraph_no", "item_no", "subitem_no"], up.upsert_articles)]
+#: Columns of changes that tables take from a key's last change only.
+LAST_ONLY = {"law_name", "law_type", "ministry_name", "law_name_korean", "article_title", "article_content"}
+#: Up to so many event ids that may repeat go to every task (about 30 MB); more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 COUNTERS = ["processed", "failed", "laws_stored", "contents_stored", "articles_stored"]
 
 
@@ -53,21 +57,44 @@ def run_tables(spark: SparkSession, run: dict) -> tuple[DataFrame, DataFrame, Da
 
 
 def first_and_last(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The changes that decide a table's rows: of each key, the first and the last."""
-    both = F.array_distinct(F.array(F.min_by(F.struct("*"), "ord"), F.max_by(F.struct("*"), "ord")))
-    return changes.groupBy(*keys).agg(both.alias("c")).select(F.explode("c").alias("c")).select("c.*")
+    """The changes that decide a table's rows: of each key, the first and the last.
+
+    If they are two, the first has no LAST_ONLY columns: tables take these from the last change alone.
+    """
+    rest = [c for c in changes.columns if c not in keys]
+    early = F.struct(*(F.lit(None).cast(t).alias(c) if c in LAST_ONLY else F.col(c) for c, t in changes.dtypes if c not in keys))
+    found = changes.groupBy(*keys).agg(F.min_by(early, "ord").alias("a"), F.max_by(F.struct(*rest), "ord").alias("b"))
+    both = F.when(F.col("a.ord").eqNullSafe(F.col("b.ord")), F.array("b")).otherwise(F.array("a", "b"))
+    return found.select(*keys, F.explode(both).alias("c")).select(*keys, "c.*").select(changes.columns)
+
+
+def _first_events(rows: DataFrame) -> DataFrame:
+    """Of each ``event_id`` the first new row's ``at`` and ``r``, and as ``before`` where it was applied."""
+    new = F.when(F.col("applied").isNull(), F.col("at"))
+    return rows.groupBy("event_id").agg(F.min_by("r", new).alias("r"), F.min(new).alias("at"),
+                                        F.max(F.when(F.col("applied"), F.col("at"))).alias("before"))
 
 
 def _new_events(records: DataFrame, applied: DataFrame | None) -> DataFrame | None:
-    """The first record of each event id that no run has applied; None if an applied one had an earlier copy."""
-    first = materialize(env.first_per_event(records.drop("rejected", "batch_id"), payload_topics=CONSUMED_TOPICS)
-                        .withColumn("at", F.struct(*env.RECORD_ORDER)))
-    if applied is None:
-        return first
-    known = materialize(applied.withColumnRenamed("at", "before").join(first.select("event_id", "at"), "event_id"))
-    if known.where("at < before").limit(1).count():
+    """The first record of each event id that no run has applied; None if an applied one had an earlier copy.
+
+    Most ids have one record. Hashes of the ids tell which may have more, and only those records are grouped.
+    """
+    rows = records.where(F.col("error").isNull()).select(
+        "event_id", F.struct(*env.RECORD_ORDER).alias("at"), F.lit(None).cast("boolean").alias("applied"), F.struct(
+            "event_type", "event_time", "error", F.when(F.col("topic").isin(CONSUMED_TOPICS), F.col("data")).alias("data")).alias("r"))
+    if applied is not None:
+        rows = rows.unionByName(applied.select("event_id", "at", F.lit(True).alias("applied")), allowMissingColumns=True)
+    rows = rows.withColumn("id", F.xxhash64("event_id"))
+    several = materialize(rows.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"))
+    if several.count() <= BROADCAST_IDS:
+        several = F.broadcast(several)
+    found = materialize(_first_events(rows.join(several, "id", "left_semi")))
+    if applied is not None and found.where("at < before").limit(1).count():
         return None
-    return first.join(known.select("event_id"), "event_id", "left_anti")
+    alone = rows.join(several, "id", "left_anti").where("applied is null").select("event_id", "r", "at")
+    events = alone.unionByName(found.where("before is null").select("event_id", "r", "at"))
+    return materialize(events.select("event_id", "at", "at.*", "r.*"))
 
 
 def apply_new_records(spark: SparkSession, store: str, base: tuple[DataFrame, DataFrame, DataFrame],
@@ -94,19 +121,19 @@ def apply_new_records(spark: SparkSession, store: str, base: tuple[DataFrame, Da
     folder = f"{store}/run-{uuid.uuid4().hex}"
     run = {"run": len(runs) + 1, "folder": folder, "tables": tables_folder or f"{folder}/tables", "last_batch": last_batch,
            "replay": replay, "records": n, "table_rows": 0}
-    events = materialize(env.route_events(events))
+    events = env.route_events(events)
     letters, known = env.dead_letters(records.where("rejected")), _left(spark, past, "dead_letters")
     if known is not None:
         letters = letters.join(known, ["original_topic", "original_partition", "original_offset"], "left_anti")
-    letters.write.parquet(f"{folder}/dead_letters")
-    events.select("event_id", "at").write.parquet(f"{folder}/applied")
-    ingest.status_rows(events).write.parquet(f"{folder}/job_status_log")
+    letters.write.parquet(f"{folder}/dead_letters", compression="zstd")
+    events.select("event_id", "at").write.parquet(f"{folder}/applied", compression="zstd")
+    ingest.status_rows(events).write.parquet(f"{folder}/job_status_log", compression="zstd")
     for (name, changes_of, keys, upsert), table in zip(TABLES, base):
         changes = changes_of(events)
         if past:
             changes = changes.unionByName(spark.read.parquet(f"{past[-1]['folder']}/changes/{name}"))
-        first_and_last(changes, keys).write.parquet(f"{folder}/changes/{name}")
-        upsert(table, spark.read.parquet(f"{folder}/changes/{name}")).write.parquet(f"{run['tables']}/{name}")
+        first_and_last(changes, keys).write.parquet(f"{folder}/changes/{name}", compression="zstd")
+        upsert(table, spark.read.parquet(f"{folder}/changes/{name}")).write.parquet(f"{run['tables']}/{name}", compression="zstd")
         run["table_rows"] += spark.read.parquet(f"{run['tables']}/{name}").count()
     counts = ingest_counts(events, spark.read.parquet(f"{folder}/dead_letters")).first()
     for c in COUNTERS:  # a full replay also has what earlier runs have counted

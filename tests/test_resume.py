@@ -125,3 +125,11 @@ def test_stream_emits_each_event_once(spark, tmp_path):
         emit_first_events(spark, str(tmp_path / "log"), out, max_files_per_trigger=1)
     columns = ["event_id", "topic", "partition", "offset", "event_type"]
     assert rows(first_events(spark, out).select(columns)) == rows(dedup_events(spark, data).select(columns))
+
+
+def test_the_first_of_two_changes_keeps_no_text(spark):
+    changes = spark.sql("SELECT 'a' AS law_id, 'text' || id AS article_content, id AS enforcement_date, struct(id AS at) AS ord FROM range(3)")
+    one = changes.where("enforcement_date = 1").selectExpr("'b' AS law_id", "article_content", "enforcement_date", "ord")
+    kept = resume.first_and_last(changes.unionByName(one), ["law_id"])
+    assert sorted(map(tuple, kept.select("law_id", "enforcement_date", "article_content").collect())) == [
+        ("a", 0, None), ("a", 2, "text2"), ("b", 1, "text1")]
