@@ -46,7 +46,7 @@ def run_ingest(spark: SparkSession, log_folder: str, out_dir: str, file_pattern:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected") \
-            .parquet(f"{out_dir}/records/batch_id={batch_id}")
+            .parquet(f"{out_dir}/records/batch_id={batch_id}", compression="zstd")
 
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", MAX_BATCHES)  # the counters below need them all
     q = (decoded.writeStream.foreachBatch(store).option("checkpointLocation", f"{out_dir}/_checkpoint")
