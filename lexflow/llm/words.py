@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 BATCH_ROWS = 1000
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -52,7 +52,7 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of runs of about a megabyte of text; a null is an empty text."""
+    """(first row, bytes, offsets) of runs of about a quarter megabyte of text; a null is an empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
