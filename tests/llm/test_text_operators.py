@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lexflow.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, packing, resampling, tokens
+from lexflow.session import checkpoint_root
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 FOX = "the quick brown fox jumps over the lazy dog today while all the other animals sleep in the warm barn"
@@ -226,3 +227,17 @@ def test_lines_with_a_common_opening_are_not_all_compared(spark):
     assert keys.agg(F.max("count")).first()[0] < 50
     gone = line_dedup.drop_repeated_lines(rows).where("n_dropped > 0").select("doc_id").collect()
     assert {r["doc_id"] for r in gone} >= set(range(3000, 3050)) and min(r["doc_id"] for r in gone) >= 3000
+
+
+def test_lines_with_nothing_in_common_are_not_stored_again(spark):
+    rng = np.random.default_rng(6)  # made-up lines of words that no other line has
+    rows = [(i, " ".join(f"{x:x}" for x in rng.integers(1 << 40, 1 << 44, 60))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = checkpoint_root(spark).removeprefix("file:")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = stored()
+    assert line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").count() == 0
+    assert stored() - before < 0.25 * sum(len(t) for _, t in rows)
