@@ -1,9 +1,9 @@
 """The main text of web pages.
 
 A page is cut into lines at its block elements, without menus, forms, adverts and other parts that their
-tags or class names give away. Where the page marks its article, the article's lines are the text. Where
-it doesn't, the page is compared with its neighbours by path on the same host: lines that both have, in the
-same order (the longest common subsequence), belong to the site and are deleted.
+tags or class names give away. Then each page is compared with its neighbours by path on the same host: lines
+that both have, in the same order (the longest common subsequence), belong to the site. Where the page marks its
+article, the marks correct this: the article keeps lines that other pages quote, and nothing around it stays.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbering import number_rows
-from ..session import materialize
+from ..session import materialize, run_location
 from ..tables import load
 from .url_rules import url_host, url_path
 from .words import use_small_batches
@@ -163,9 +163,9 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
     return lines[1], lines[0]
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence of both."""
-    where: dict[str, list[int]] = {}
+    where: dict[object, list[int]] = {}
     for j in range(len(b) - 1, -1, -1):
         where.setdefault(b[j], []).append(j)
     ends: list[int] = []
@@ -183,44 +183,42 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
-    """``pages`` without the html but with ``text`` (lines joined by a line feed) and ``n_chars``.
+    """``pages`` without the html but with ``text`` (lines joined by a line feed), ``n_chars`` and ``n_site_lines``.
 
+    ``n_site_lines`` counts the page's lines that a neighbour has too, wherever they stand.
     Null or empty pages, and pages without main text, get an empty text. A page whose host has no other page
     loses no shared lines. Equal addresses are neighbours in any order. Cut-off pages are read to their end.
     """
     use_small_batches(pages.sparkSession)
-    columns = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
+    columns = [c for c in pages.columns if c not in (html_col, "text", "n_chars", "n_site_lines")]
 
     @F.pandas_udf("article array<string>, other array<string>")
     def read(html: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([page_lines(h or "") for h in html], columns=["article", "other"])
 
+    @F.pandas_udf("article array<int>, other array<int>")
+    def compare(own: pd.DataFrame, before: pd.DataFrame, after: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({part: [
+            sorted(set().union(*(shared_lines(list(lines), list(near)) for near in pair if near is not None)))
+            for lines, *pair in zip(own[part], before[part], after[part])] for part in ("article", "other")})
+
     rows = materialize(pages.select(*columns, F.monotonically_increasing_id().alias("_row"),
                                     url_host(F.col(url_col)).alias("_host"), url_path(F.col(url_col)).alias("_path"),
                                     read(F.col(html_col)).alias("_lines")))
-    marked = rows.where(F.size("_lines.article") > 0).select(*columns, F.array_join("_lines.article", "\n").alias("text"))
-    bare = rows.where(F.size("_lines.article") == 0)
-    if bare.where(F.size("_lines.other") > 0).isEmpty():
-        found = marked.unionByName(bare.select(*columns, F.lit("").alias("text")))
-    else:
-        places = materialize(number_rows(rows.select("_row", "_host", "_path"), ["_host", "_path", "_row"], "_n"))
-        other = rows.select("_row", F.col("_lines.other").alias("_near")).join(places, "_row")
-        wanted = bare.select("_row").join(places, "_row")
-        sides = [wanted.select("_row", "_host", (F.col("_n") + i).alias("_n")) for i in (-1, 1)]
-        near = sides[0].unionByName(sides[1]).join(other.select("_n", "_host", "_near"), ["_n", "_host"]) \
-            .groupBy("_row").agg(F.collect_list("_near").alias("_near"))
-
-        @F.pandas_udf("string")
-        def differ(own: pd.Series, near: pd.Series) -> pd.Series:
-            out = []
-            for lines, pages in zip(own, near):
-                gone = set().union(*(shared_lines(list(lines), list(p)) for p in (pages if pages is not None else ())))
-                out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
-            return pd.Series(out)
-
-        found = marked.unionByName(bare.join(near, "_row", "left").select(
-            *columns, differ(F.col("_lines.other"), F.col("_near")).alias("text")))
-    return found.withColumn("n_chars", F.length("text").cast("long"))
+    # Pages are compared by hashes of their lines, which are much smaller.
+    hashes = F.struct(*(F.transform(f"_lines.{part}", lambda x: F.xxhash64(x)).alias(part) for part in ("article", "other")))
+    placed = number_rows(rows.select("_row", "_host", "_path", hashes.alias("_own")), ["_host", "_path", "_row"], "_n").drop("_path")
+    near = placed
+    for step, name in ((1, "_before"), (-1, "_after")):
+        near = near.join(placed.select("_host", (F.col("_n") + step).alias("_n"), F.col("_own").alias(name)), ["_n", "_host"], "left")
+    path = run_location(pages.sparkSession, "page_text")
+    near.select("_row", compare("_own", "_before", "_after").alias("_shared")).write.parquet(path, compression="zstd")
+
+    own = F.filter("_lines.other", lambda x, i: ~F.array_contains("_shared.other", i))
+    text = F.array_join(F.when(F.size("_lines.article") > 0, F.col("_lines.article")).otherwise(own), "\n")
+    found = rows.join(pages.sparkSession.read.parquet(path), "_row")
+    return found.select(*columns, text.alias("text"), F.length(text).cast("long").alias("n_chars"),
+                        (F.size("_shared.article") + F.size("_shared.other")).cast("long").alias("n_site_lines"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,16 @@ def test_unmarked_pages_lose_what_neighbours_share(spark):
     assert {r["page_id"]: r["text"] for r in out.collect()} == {1: "text one", 2: "text two\nmore", 3: "menu\nx", 4: "", 5: "cut"}
 
 
+def test_marked_pages_are_compared_and_keep_their_article(spark):
+    def page(*article):
+        return f"<div>menu</div><article>{''.join(f'<p>{x}' for x in article)}</article><div>foot</div>"
+
+    rows = [(1, "http://a.b/1", page("one", "licence")), (2, "http://a.b/2", page("two", "licence")), (3, "http://c.d/1", page("three"))]
+    out = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: (r["text"], r["n_site_lines"]) for r in out.collect()} == {
+        1: ("one\nlicence", 3), 2: ("two\nlicence", 3), 3: ("three", 0)}
+
+
 def test_longest_common_lines():
     assert page_text.shared_lines(list("abcbdab"), list("bdcaba")) and len(page_text.shared_lines(list("abcbdab"), list("bdcaba"))) == 4
     assert page_text.shared_lines([], ["a"]) == page_text.shared_lines(["a"], []) == set()
