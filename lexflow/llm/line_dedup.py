@@ -5,7 +5,7 @@ that word is deleted in both. So each short line is keyed by every way to delete
 Long lines may differ by more words. Wherever the changes are, two such lines still share RUN words in a row,
 and they share one of their rarest pairs of words. So they join on those, and their edit distance is then computed.
 Only lines that share a half (short ones) or the mark of a run with another line can match at all; others are never keyed,
-and their text is never shuffled. Everything runs in Spark's own expressions.
+and their text is not part of any comparison. Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
