@@ -3,8 +3,9 @@
 Equal lines are counted once. Two lines that differ by one word changed, added or left out agree once
 that word is deleted in both. So each short line is keyed by every way to delete one word, and equal keys join.
 Long lines may differ by more words. Wherever the changes are, two such lines still share RUN words in a row,
-and they share one of their rarest pairs of words. So they join on those, and their edit distance is then computed.
-Only lines that share a half (short ones) or the mark of a run with another line can match at all; others are never keyed,
+at about the same place. They join on the shared words that few lines have; lines that share words with very many
+join on their rarest pairs of words, of which they also share one. Their edit distance is then computed.
+Only lines that share a half (short ones), a block or the mark of a run with another line can match at all; others are never keyed,
 and their text is not part of any comparison. Everything runs in Spark's own expressions.
 """
 
@@ -29,10 +30,14 @@ SHORT = 2 * WORDS_PER_CHANGE - 1
 RUN = 13
 #: Words that a mark is the hash of.
 MARK_WORDS = 6
+#: Lines of fewer words are keyed by blocks at fixed places, longer ones by marks. The blocks grow with the square of the changes.
+MARKED = 10 * WORDS_PER_CHANGE
 #: Bits of a word pair's hash that find its frequency.
 LEVEL_BITS = 16
 #: Bits of a part's hash that are left out to save space: parts only tell which lines are worth a look.
 PART_BITS_OFF = 24
+#: Parts of more lines than this are no keys: lines that have one are also joined on their rarest pairs of words.
+MANY_LINES = 50
 #: Up to so many numbers go to every task (about 60 MB); more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -56,37 +61,52 @@ def _part(*of: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*of), PART_BITS_OFF)
 
 
-def _with_marks(lines: DataFrame) -> DataFrame:
-    """Add ``marks``: the least hash of MARK_WORDS neighbouring words in each run of RUN words. Equal runs have equal marks.
+def _marks(words: Column) -> Column:
+    """The least hash of MARK_WORDS neighbouring words in each run of RUN words. Equal runs have equal marks.
 
-    Lines of fewer than SHORT - 1 words have none. Hashes of neighbours are joined two by two, not made for each start anew.
+    Hashes of neighbours are joined two by two, not made for each start anew.
     """
-    def join_next(rows: DataFrame, step: int, how: Callable[[Column, Column], Column]) -> DataFrame:
-        return rows.withColumn("marks", F.zip_with("marks", F.slice("marks", step + 1, F.size("words")), lambda a, b: how(a, b)))
+    def join_next(marks: Column, step: int, how: Callable[[Column, Column], Column]) -> Column:
+        # As the one item of an array, the marks so far get a name and are computed once.
+        return F.get(F.transform(F.array(marks), lambda m: F.zip_with(m, F.slice(m, step + 1, F.size(words)), lambda a, b: how(a, b))), 0)
 
     # Words, pairs and fours make up six; then the least of two, four and eight of these. What goes over the end is cut off.
     assert (MARK_WORDS, RUN) == (6, 13)
-    rows = lines.withColumn("marks", F.when(F.size("words") >= SHORT - 1, F.transform("words", lambda w: F.xxhash64(w))))
+    marks = F.transform(words, lambda w: F.xxhash64(w))
     for step, how in ((1, F.xxhash64), (2, F.xxhash64), (2, _part)):
-        rows = join_next(rows, step, how)
-    rows = rows.withColumn("marks", F.slice("marks", 1, F.size("words") - MARK_WORDS + 1))
+        marks = join_next(marks, step, how)
+    marks = F.slice(marks, 1, F.size(words) - MARK_WORDS + 1)
     for step in (1, 2, 4):
-        rows = join_next(rows, step, F.least)
-    return rows.withColumn("marks", F.array_distinct(F.slice("marks", 1, F.size("words") - RUN + 1)))
+        marks = join_next(marks, step, F.least)
+    return F.array_distinct(F.slice(marks, 1, F.size(words) - RUN + 1))
 
 
-def _letters(words: Column, per_word: int) -> Column:
-    """A string with one or two characters of four bytes for each word, taken from its hash.
+def _blocks(words: Column) -> Column:
+    """Hashes of every second word of RUN neighbours, of which two lines of SHORT - 1 to MARKED - 1 words within their bound share one.
 
-    The first and the second are never alike, so with two the edit distance of such strings is twice that of the words.
-    With one it is at most that of the words: now and then, two words have the same character.
+    Cut the longer line into k + 1 blocks for k changes, half of them counted from its start and half from its end.
+    For some j, block j is unchanged, with j changes before it and k - j at most behind it. So the other line has it
+    no more than j words off from the start, and k - j from the end. Each line has the blocks of all these places.
     """
-    def of(word: Column) -> Column:
-        h = F.hex(F.xxhash64(word).bitwiseOR(F.lit(-1 << 63)))  # always 16 digits
-        return F.concat(*(x for i in range(per_word) for x in (F.lit(f"F{i}"), F.substring(h, -6 * (i + 1), 6))))
+    most = (MARKED - 1) // (WORDS_PER_CHANGE - 1)
+    starts = [RUN * (t // 2) + off + 1 if t % 2 == 0 else off - RUN * (t // 2 + 1)
+              for t in range(most + 1) for off in range(-(t // 2), t // 2 + 1)]
+    k = (F.size(words) / (WORDS_PER_CHANGE - 1)).cast("int")  # the other line may be longer and allow more changes
+    wanted = F.slice(F.lit(starts), 1, (k * k / 2).cast("int") + k + 1)
+    return F.transform(wanted, lambda i: _part(*(F.try_element_at(words, i + at) for at in range(0, RUN, 2))))
+
+
+def _letters(words: Column, of: int) -> Column:
+    """A string with one character of four bytes for each word, taken from 24 bits of its hash: the last (0) or those before (1).
+
+    The edit distance of such strings is at most that of the words: now and then, two words have the same character.
+    """
+    def letter(word: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(word), 24 * of).bitwiseAND(F.lit(0xFFFFFF))
+        return F.hex(bits.bitwiseOR(F.lit(0xF0000000)))
 
     # Never null: Spark would look for nulls in all lines before it joins the few that are wanted.
-    return F.coalesce(F.unhex(F.array_join(F.transform(words, of), "")).cast("string"), F.lit(""))
+    return F.coalesce(F.unhex(F.array_join(F.transform(words, letter), "")).cast("string"), F.lit(""))
 
 
 def _pair_levels(pairs: DataFrame) -> bytes:
@@ -94,7 +114,7 @@ def _pair_levels(pairs: DataFrame) -> bytes:
 
     Its size is fixed. It only puts pairs in order, so groups that many pairs share cost time, never a line.
     """
-    counts = pairs.groupBy(F.shiftrightunsigned("g", 64 - LEVEL_BITS).alias("id")).agg(F.count("*").alias("c"))
+    counts = pairs.groupBy(F.shiftrightunsigned("g", 64 - PART_BITS_OFF - LEVEL_BITS).alias("id")).agg(F.count("*").alias("c"))
     level = F.lpad(F.hex(F.least(F.lit(127), F.floor(4 * F.log2(1 + F.coalesce("c", F.lit(0)))))), 2, "0")
     rows = pairs.sparkSession.range(1 << LEVEL_BITS).join(counts, "id", "left").select(F.struct("id", level.alias("x")).alias("r"))
     return rows.agg(F.unhex(F.array_join(F.transform(F.array_sort(F.collect_list("r")), lambda r: r["x"]), "")).alias("b")).first()["b"]
@@ -106,36 +126,43 @@ def _rare_pairs(lines: DataFrame) -> DataFrame:
     A changed word breaks two pairs at most. So of two lines that are k words apart, each has the
     rarest pair that they share among its 2 * k + 1 rarest. An opening that very many lines share is no key of theirs.
     """
-    found = lines.select("place", F.size("words").alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
-    found = found.select("place", "n", F.array_distinct(F.zip_with(
-        F.slice("h", 1, F.col("n") - 1), F.slice("h", 2, F.col("n")), lambda a, b: F.xxhash64(a, b))).alias("pairs"))
+    n = F.size("words")
+    found = _stored(lines.select("place", n.alias("n"), F.array_distinct(F.zip_with(
+        F.slice("words", 1, n - 1), F.slice("words", 2, n), lambda a, b: _part(a, b))).alias("pairs")))
     levels = F.lit(_pair_levels(found.select(F.explode("pairs").alias("g"))))
 
     def ranked(g: Column) -> Column:
-        level = F.ascii(F.substring(levels, F.shiftrightunsigned(g, 64 - LEVEL_BITS).cast("int") + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(g, 8))
+        level = F.ascii(F.substring(levels, F.shiftrightunsigned(g, 64 - PART_BITS_OFF - LEVEL_BITS).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(g)
 
     # The other line may be longer and allow more changes.
     most = F.greatest(F.lit(1), F.floor(F.col("n") / (WORDS_PER_CHANGE - 1)).cast("int"))
-    return found.select("place", "n", F.explode(F.slice(F.array_sort(F.transform("pairs", ranked)), 1, 2 * most + 1)).alias("key"))
+    return found.select("place", "n", F.explode(F.slice(F.sort_array(F.transform("pairs", ranked)), 1, 2 * most + 1)).alias("key"))
+
 
+def _near_earlier(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """``place`` of the ``lines`` (``place``, ``words``; SHORT - 1 words or more) within their bound of an earlier one.
 
-def _near_earlier(lines: DataFrame) -> DataFrame:
-    """``place`` of the ``lines`` (``place``, ``words``; SHORT - 1 words or more) within their bound of an earlier one."""
-    keyed = _stored(_rare_pairs(lines))
+    ``parts`` (``place``, ``n``, ``key``) has their parts. Two such lines share one that few lines have, or both have one of many lines.
+    """
+    many = _sent(_stored(parts.groupBy("key").agg(F.count("*").alias("c")).where(F.col("c") > MANY_LINES).select("key")))
+    alike = _stored(parts.join(many, "key", "left_semi").select("place").distinct())
+    keyed = parts.join(many, "key", "left_anti").select("place", "n", "key")
+    keyed = _stored(keyed.unionByName(_rare_pairs(lines.join(_sent(alike), "place", "left_semi"))))
     earlier = keyed.select("key", F.struct("place", "n").alias("e"))
     most = _bound(F.col("n"), F.col("e.n"))
     able = (F.col("e.place") < F.col("place")) & (F.abs(F.col("n") - F.col("e.n")) <= most)
 
-    def within(pairs: DataFrame, per_word: int) -> DataFrame:
+    def within(pairs: DataFrame, of: int) -> DataFrame:
         wanted = _stored(pairs.select("place").union(pairs.select("other")).distinct())
-        texts = _stored(lines.join(_sent(wanted), "place").select("place", _letters(F.col("words"), per_word).alias("a")).distinct())
+        texts = _stored(lines.join(_sent(wanted), "place").select("place", _letters(F.col("words"), of).alias("a")).distinct())
         both = texts.join(_sent(pairs), "place").join(texts.select(F.col("place").alias("other"), F.col("a").alias("b")), "other")
-        return _stored(both.where(f"levenshtein(a, b, {per_word} * most) >= 0").select("place", "other", "most"))
+        return _stored(both.where("levenshtein(a, b, most) >= 0").select("place", "other", "most"))
 
     def near(pairs: DataFrame) -> DataFrame:
         pairs = _stored(pairs.where(able).select("place", F.col("e.place").alias("other"), most.alias("most")).distinct())
-        return within(within(pairs, 1), 2).select("place").distinct()
+        # Words that are alike in both kinds of characters are the same.
+        return within(within(pairs, 0), 1).select("place").distinct()
 
     # Most lines of a large family are near its earliest; only the others are compared with all before them.
     least = earlier.groupBy("key").agg(F.min("e").alias("e"), F.count("*").alias("c")).where("c > 1").drop("c")
@@ -144,9 +171,12 @@ def _near_earlier(lines: DataFrame) -> DataFrame:
 
 
 def _stored(table: DataFrame) -> DataFrame:
-    """``table``, written once as compressed columns below the shared checkpoint folder."""
+    """``table``, written once as compressed columns below the shared checkpoint folder.
+
+    Most of it are hashes, which no codec makes much smaller, so this is a fast one.
+    """
     path = run_location(table.sparkSession, "line_dedup")
-    table.write.parquet(path, compression="zstd")
+    table.write.parquet(path, compression="lz4_raw")
     return table.sparkSession.read.parquet(path)
 
 
@@ -155,13 +185,15 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``line`` (from 0) and ``words`` of each line of ``docs``."""
+def _lines() -> Column:
+    """The lines of ``text``, with spaces between words."""
     text = F.col("text")
     spaces = text.contains("\t") | text.contains("\r") | text.contains("\v") | text.contains("\f")
-    text = F.when(spaces, F.translate(text, "\t\r\v\f", "    ")).otherwise(text)
-    lines = docs.select("_row", "doc_id", F.posexplode(F.split(text, "\n")).alias("line", "_text"))
-    return lines.select("_row", "doc_id", "line", F.array_remove(F.split("_text", " "), "").alias("words"))
+    return F.split(F.when(spaces, F.translate(text, "\t\r\v\f", "    ")).otherwise(text), "\n")
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, " "), "").alias("words")
 
 
 def _cut_keys(lines: DataFrame) -> DataFrame:
@@ -185,15 +217,18 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     up to one in WORDS_PER_CHANGE of the longer line.
     Lines compare by their words; lines without words never go.
     """
-    lines = _lines(docs)
+    lines = docs.select("_row", "doc_id", F.posexplode(_lines()).alias("line", "_text")).where(F.trim("_text") != "")
+    lines = lines.select("_row", "doc_id", "line", _words(F.col("_text")))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line")
     n = F.size("words")
     halves = [_part(m, F.lit(side), F.slice("words", start, m))
               for m in ((n / 2).cast("int"), ((n - 1) / 2).cast("int")) for side, start in (("first", F.lit(1)), ("last", n - m + 1))]
-    # Lines of SHORT words and one fewer have both, as their partners may be shorter or longer.
+    # Some lines have two kinds of parts, as their partners may be shorter or longer.
     none = F.array().cast("array<bigint>")
-    parts = F.concat(F.when(n <= SHORT, F.array_distinct(F.array(*halves))).otherwise(none), F.coalesce("marks", none))
-    found = _stored(_with_marks(lines.where(n > 0)).select(
+    parts = F.concat(F.when(n <= SHORT, F.array(*halves)).otherwise(none),
+                     F.when((n >= SHORT - 1) & (n < MARKED), _blocks(F.col("words"))).otherwise(none),
+                     F.when(n >= MARKED - MARKED // WORDS_PER_CHANGE, _marks(F.col("words"))).otherwise(none))
+    found = _stored(lines.select(
         "_row", "doc_id", "line", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
         F.when(n >= min_words, parts).alias("parts")))
     first = _stored(found.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")))
@@ -201,12 +236,16 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # Most parts belong to one line, or to copies of one.
     part = found.select("h", F.explode("parts").alias("part"))
     common = _stored(part.groupBy("part").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("part"))
-    able = _stored(part.join(_sent(common), "part", "left_semi").select("h").distinct())
+    shared = _stored(part.join(_sent(common), "part", "left_semi").distinct())
+    able = _stored(shared.select("h").distinct())
     able = _stored(number_rows(first.join(_sent(able), "h", "left_semi").select("h", "g", "first.*"), ["last", "doc_id", "_row", "line"], "place"))
-    at = able.select(F.xxhash64("_row", "line").alias("at"), "_row", "line", "place")
-    texts = _stored(lines.withColumn("at", F.xxhash64("_row", "line")).join(_sent(at), ["at", "_row", "line"]).select("place", "words"))
+    at = able.groupBy("_row").agg(F.collect_list(F.struct("line", "place", "h")).alias("at"))
+    at = F.broadcast(at) if able.count() <= BROADCAST_ROWS else at
+    texts = docs.join(at, "_row").select(_lines().alias("lines"), "at").select("lines", F.inline("at"))
+    texts = _stored(texts.select("place", "h", _words(F.get("lines", F.col("line")))).withColumn("n", n))
 
-    short, long = texts.where(F.size("words") <= SHORT), texts.where(F.size("words") >= SHORT - 1)
+    short, long = texts.where(F.col("n") <= SHORT).select("place", "words"), texts.where(F.col("n") >= SHORT - 1)
+    parts = _stored(shared.join(_sent(long.select("h", "place", "n")), "h").select("place", "n", F.col("part").alias("key")))
     # Lines that agree without the same word differ in that word only; a line that equals another without
     # one of its words lacks just that word. So the earliest of each group is one word from all the others.
     keyed = _stored(_cut_keys(short))
@@ -217,7 +256,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     pairs = changed.unionByName(longer).distinct()
     near = pairs.join(short, "place").join(short.select(F.col("place").alias("other"), F.col("words").alias("before")), "other") \
         .where(_one_word_apart(F.col("words"), F.col("before"))).select("place").distinct()
-    near = near.unionByName(_near_earlier(long)).distinct().join(able, "place").select("h", "g", F.lit(True).alias("near"))
+    near = near.unionByName(_near_earlier(long.select("place", "words"), parts)).distinct().join(able, "place").select("h", "g", F.lit(True).alias("near"))
     gone = _stored(first.join(_sent(_stored(near)), ["h", "g"], "left").where("near or n > 1").select("h", "g", "first", "near"))
     return found.join(_sent(gone), ["h", "g"]).where(F.col("near") | (place != F.col("first"))).select("_row", "line")
 

@@ -216,6 +216,24 @@ def test_long_repeated_lines_may_differ_by_one_word_in_twenty(spark):
     assert got == {i for i, d in enumerate(apart) if d <= 0} and 10 < len(got) < 100
 
 
+def test_long_lines_within_their_bound_share_a_block(spark):
+    rng = np.random.default_rng(12)  # made-up lines, and the same with as many words changed, added or left out as the bound allows
+    pairs = []
+    for i in range(600):
+        a = [f"w{x}" for x in rng.integers(0, 10_000, 38 + i % 155)]
+        b = list(a)
+        for _ in range(max(len(a), 40) // line_dedup.WORDS_PER_CHANGE):
+            at = rng.integers(0, len(b))
+            b[at:at + 1] = [[], [b[at], "new"], ["other"]][(i // 155 + rng.integers(0, 2)) % 3]
+        if max(len(a), len(b)) >= 40 and len(b) >= 38:
+            pairs.append((a, b))
+    rows = spark.createDataFrame(pairs, "a array<string>, b array<string>")
+    blocks = rows.select(line_dedup._blocks(F.col("a")).alias("a"), line_dedup._blocks(F.col("b")).alias("b"))
+    assert len(pairs) > 500 and blocks.where(~F.arrays_overlap("a", "b")).count() == 0
+    # Far fewer than words, as each is stored and compared.
+    assert blocks.agg(F.sum(F.size("a"))).first()[0] < 0.35 * sum(len(a) for a, _ in pairs)
+
+
 def test_lines_with_a_common_opening_are_not_all_compared(spark):
     rng = np.random.default_rng(3)  # made-up lines: the same twenty words, then words of their own
     opening = " ".join(f"licence{i}" for i in range(20))
