@@ -84,23 +84,42 @@ def upsert_laws(current: DataFrame, changes: DataFrame) -> DataFrame:
     return agg.select(*out)
 
 
-def _last_write_wins(current: DataFrame, changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per null-safe key, the last change's values (even null), else the stored row.
+#: Columns that rows of the content and article tables need, besides the table's own, to be updated again in any order:
+#: the order of the change they come from, and whether ``created_at`` is that of a stored row.
+VERSION_COLUMNS = ["ord", "dated"]
+CONTENT_KEYS = ["law_id", "article_no", "paragraph_no", "item_no"]
+ARTICLE_KEYS = ["law_key", "article_no", "paragraph_no", "item_no", "subitem_no"]
+
+
+def stored_versions(current: DataFrame) -> DataFrame:
+    """Stored rows of a content or article table with their VERSION_COLUMNS."""
+    return current.select("*", no_change().alias("ord"), F.col("created_at").isNotNull().alias("dated"))
+
+
+def change_versions(changes: DataFrame) -> DataFrame:
+    """Content or article changes as the rows that each would make of its own, with VERSION_COLUMNS."""
+    return changes.select(*(c for c in changes.columns if c != "ord"), F.col("ord.event_time").alias("created_at"),
+                          F.col("ord.event_time").alias("updated_at"), "ord", F.lit(False).alias("dated"))
 
-    ``groupBy`` treats null key parts as equal, which makes the key null-safe.
+
+def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """One version per null-safe key: the last change's values (even null), else the stored row's.
+
+    ``groupBy`` treats null key parts as equal, which makes the key null-safe. The result may meet further versions.
     """
-    stored = current.select(*keys, F.struct(*values).alias("v"), F.lit(0).alias("src"), no_change().alias("ord"),
-                            "created_at", "updated_at")
-    chg = changes.select(*keys, F.struct(*values).alias("v"), F.lit(1).alias("src"), "ord",
-                         F.col("ord.event_time").alias("created_at"), F.col("ord.event_time").alias("updated_at"))
-    rank = F.struct("src", "ord")
-    agg = stored.unionByName(chg).groupBy(*keys).agg(
-        F.max_by("v", rank).alias("v"),
-        F.coalesce(F.max(F.when(F.col("src") == 0, F.col("created_at"))),
-                   F.min(F.when(F.col("src") == 1, F.col("created_at")))).alias("created_at"),
-        F.max("updated_at").alias("updated_at"),
-    )
-    return agg.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values], "created_at", "updated_at")
+    values = [c for c in versions.columns if c not in (*keys, "created_at", "updated_at", *VERSION_COLUMNS)]
+    found = versions.groupBy(*keys).agg(
+        F.max(F.struct("ord", *values)).alias("v"),
+        F.coalesce(F.max(F.when(F.col("dated"), F.col("created_at"))),
+                   F.min(F.when(~F.col("dated"), F.col("created_at")))).alias("created_at"),
+        F.max("updated_at").alias("updated_at"), F.max("dated").alias("dated"))
+    return found.select(*keys, "v.*", "created_at", "updated_at", "dated").select(versions.columns)
+
+
+def _last_write_wins(current: DataFrame, changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    columns = [*keys, *values, "created_at", "updated_at"]
+    versions = stored_versions(current.select(columns)).unionByName(change_versions(changes.select(*keys, *values, "ord")))
+    return latest_versions(versions, keys).select(columns)
 
 
 def empty_content(spark) -> DataFrame:
@@ -113,7 +132,7 @@ def empty_articles(spark) -> DataFrame:
 
 def upsert_contents(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Last write wins per (law_id, article_no, paragraph_no, item_no), null-safe."""
-    return _last_write_wins(current, changes, ["law_id", "article_no", "paragraph_no", "item_no"],
+    return _last_write_wins(current, changes, CONTENT_KEYS,
                             ["law_name_korean", "article_content", "enforcement_date", "promulgation_date"])
 
 
@@ -122,9 +141,7 @@ def upsert_articles(current: DataFrame, changes: DataFrame) -> DataFrame:
 
     Articles absent from a later event stay, since only keys that change are touched.
     """
-    return _last_write_wins(current, changes,
-                            ["law_key", "article_no", "paragraph_no", "item_no", "subitem_no"],
-                            ["law_id", "article_title", "article_content"])
+    return _last_write_wins(current, changes, ARTICLE_KEYS, ["law_id", "article_title", "article_content"])
 
 
 def upsert_sync_status(updates: DataFrame) -> DataFrame:

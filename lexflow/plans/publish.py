@@ -113,7 +113,7 @@ def active_tables(spark: SparkSession, root: str) -> dict[str, DataFrame] | None
     last = st.filter(F.col("validation") != "INVALID").agg(F.max_by(F.struct("tables_path"), "version").alias("t")).first()["t"]
     if last is None or last["tables_path"] is None:
         return None
-    return {n: spark.read.parquet(f"{last['tables_path']}/{n}") for n in TABLE_KEYS}
+    return {n: spark.read.parquet(f"{last['tables_path']}/{n}").drop(*up.VERSION_COLUMNS) for n in TABLE_KEYS}
 
 
 def publish(spark: SparkSession, root: str, run_id: str, standby_tables, active_total: DataFrame,

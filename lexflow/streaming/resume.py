@@ -1,8 +1,9 @@
 """Keep the law tables up to date in successive runs, each reading only what was added since the last.
 
 One folder holds the stream's checkpoint and what each run left: the event ids it has applied, its dead letters, job
-status events and tables, and for every table key the first and the last change so far. Those two changes are all
-that the tables need of the past, also when an event arrives late. A run counts once its file in ``runs`` is there,
+status events and tables, and for every law the first and the last change so far. Those two changes are all that the
+law list needs of the past, also when an event arrives late; rows of the other tables carry the order of their last
+change themselves. Texts are long, so only rows that share their key with others are shuffled. A run counts once its file in ``runs`` is there,
 written last; what a run left that was stopped before is not read, and the next one does its work again.
 """
 
@@ -10,7 +11,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +23,11 @@ from ..schemas import CONSUMED_TOPICS
 from ..session import materialize, path_exists, write_once
 from . import ingest
 
-#: Table, its changes among routed events, its key, and how changes apply to it.
-TABLES: list[tuple[str, Callable, list[str], Callable]] = [
-    ("law_list", chg.law_changes, ["law_id"], up.upsert_laws),
-    ("law_content", chg.content_changes, ["law_id", "article_no", "paragraph_no", "item_no"], up.upsert_contents),
-    ("law_articles", chg.article_changes, ["law_key", "article_no", "paragraph_no", "item_no", "subitem_no"], up.upsert_articles)]
+TABLES = ["law_list", "law_content", "law_articles"]
 #: Columns of changes that tables take from a key's last change only.
 LAST_ONLY = {"law_name", "law_type", "ministry_name", "law_name_korean", "article_title", "article_content"}
-#: Up to so many event ids that may repeat go to every task (about 30 MB); more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Marks of repeated keys are bits in up to so many 64-bit numbers, which go to every task (at most some 60 MB).
+MARK_WORDS = 1 << 20
 COUNTERS = ["processed", "failed", "laws_stored", "contents_stored", "articles_stored"]
 
 
@@ -53,7 +49,7 @@ def _left(spark: SparkSession, runs: list[dict], name: str) -> DataFrame | None:
 
 def run_tables(spark: SparkSession, run: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The law list, content and article tables as a run left them."""
-    return tuple(spark.read.parquet(f"{run['tables']}/{name}") for name, *_ in TABLES)
+    return tuple(spark.read.parquet(f"{run['tables']}/{name}").drop(*up.VERSION_COLUMNS) for name in TABLES)
 
 
 def first_and_last(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,6 +64,25 @@ def first_and_last(changes: DataFrame, keys: list[str]) -> DataFrame:
     return found.select(*keys, F.explode(both).alias("c")).select(*keys, "c.*").select(changes.columns)
 
 
+def mark_repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``repeated``, which is false only for rows that no other row shares its ``keys`` with.
+
+    Only hashes of the keys are shuffled. Those that occur more than once set a bit in a table of fixed size at most;
+    a row may also find its bit set by another key, the more so the more keys repeat.
+    """
+    word, bit = F.pmod("h", F.lit(MARK_WORDS)).alias("word"), F.shiftrightunsigned("h", 58).cast("int")
+    several = rows.select(F.xxhash64(*keys).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
+    marks = materialize(several.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    return rows.withColumn("h", F.xxhash64(*keys)).select("*", word, bit.alias("bit")).join(F.broadcast(marks), "word", "left") \
+        .select(*rows.columns, F.coalesce(F.getbit("bits", "bit") == 1, F.lit(False)).alias("repeated"))
+
+
+def _updated(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest version of each key; rows that are alone with theirs pass as they are."""
+    marked = mark_repeated(versions, keys)
+    return marked.where("not repeated").drop("repeated").unionByName(up.latest_versions(marked.where("repeated").drop("repeated"), keys))
+
+
 def _first_events(rows: DataFrame) -> DataFrame:
     """Of each ``event_id`` the first new row's ``at`` and ``r``, and as ``before`` where it was applied."""
     new = F.when(F.col("applied").isNull(), F.col("at"))
@@ -78,23 +93,20 @@ def _first_events(rows: DataFrame) -> DataFrame:
 def _new_events(records: DataFrame, applied: DataFrame | None) -> DataFrame | None:
     """The first record of each event id that no run has applied; None if an applied one had an earlier copy.
 
-    Most ids have one record. Hashes of the ids tell which may have more, and only those records are grouped.
+    Most ids have one record; only the records of others are grouped.
     """
     rows = records.where(F.col("error").isNull()).select(
         "event_id", F.struct(*env.RECORD_ORDER).alias("at"), F.lit(None).cast("boolean").alias("applied"), F.struct(
             "event_type", "event_time", "error", F.when(F.col("topic").isin(CONSUMED_TOPICS), F.col("data")).alias("data")).alias("r"))
     if applied is not None:
         rows = rows.unionByName(applied.select("event_id", "at", F.lit(True).alias("applied")), allowMissingColumns=True)
-    rows = rows.withColumn("id", F.xxhash64("event_id"))
-    several = materialize(rows.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"))
-    if several.count() <= BROADCAST_IDS:
-        several = F.broadcast(several)
-    found = materialize(_first_events(rows.join(several, "id", "left_semi")))
+    rows = mark_repeated(rows, ["event_id"])
+    found = materialize(_first_events(rows.where("repeated")))
     if applied is not None and found.where("at < before").limit(1).count():
         return None
-    alone = rows.join(several, "id", "left_anti").where("applied is null").select("event_id", "r", "at")
-    events = alone.unionByName(found.where("before is null").select("event_id", "r", "at"))
-    return materialize(events.select("event_id", "at", "at.*", "r.*"))
+    alone = rows.where("not repeated and applied is null").select("event_id", "r", "at")
+    events = alone.unionByName(found.where("before is null and at is not null").select("event_id", "r", "at"))
+    return events.select("event_id", "at", "at.*", "r.*")
 
 
 def apply_new_records(spark: SparkSession, store: str, base: tuple[DataFrame, DataFrame, DataFrame],
@@ -128,12 +140,19 @@ def apply_new_records(spark: SparkSession, store: str, base: tuple[DataFrame, Da
     letters.write.parquet(f"{folder}/dead_letters", compression="zstd")
     events.select("event_id", "at").write.parquet(f"{folder}/applied", compression="zstd")
     ingest.status_rows(events).write.parquet(f"{folder}/job_status_log", compression="zstd")
-    for (name, changes_of, keys, upsert), table in zip(TABLES, base):
-        changes = changes_of(events)
-        if past:
-            changes = changes.unionByName(spark.read.parquet(f"{past[-1]['folder']}/changes/{name}"))
-        first_and_last(changes, keys).write.parquet(f"{folder}/changes/{name}", compression="zstd")
-        upsert(table, spark.read.parquet(f"{folder}/changes/{name}")).write.parquet(f"{run['tables']}/{name}", compression="zstd")
+    laws, content, articles = base
+    changes = chg.law_changes(events)
+    if past:
+        changes = changes.unionByName(spark.read.parquet(f"{past[-1]['folder']}/changes/law_list"))
+        content, articles = (spark.read.parquet(f"{past[-1]['tables']}/{name}") for name in TABLES[1:])
+    else:
+        content, articles = up.stored_versions(content), up.stored_versions(articles)
+    first_and_last(changes, ["law_id"]).write.parquet(f"{folder}/changes/law_list", compression="zstd")
+    tables = (up.upsert_laws(laws, spark.read.parquet(f"{folder}/changes/law_list")),
+              _updated(content.unionByName(up.change_versions(chg.content_changes(events))), up.CONTENT_KEYS),
+              _updated(articles.unionByName(up.change_versions(chg.article_changes(events))), up.ARTICLE_KEYS))
+    for name, table in zip(TABLES, tables):
+        table.write.parquet(f"{run['tables']}/{name}", compression="zstd")
         run["table_rows"] += spark.read.parquet(f"{run['tables']}/{name}").count()
     counts = ingest_counts(events, spark.read.parquet(f"{folder}/dead_letters")).first()
     for c in COUNTERS:  # a full replay also has what earlier runs have counted

@@ -133,3 +133,17 @@ def test_the_first_of_two_changes_keeps_no_text(spark):
     kept = resume.first_and_last(changes.unionByName(one), ["law_id"])
     assert sorted(map(tuple, kept.select("law_id", "enforcement_date", "article_content").collect())) == [
         ("a", 0, None), ("a", 2, "text2"), ("b", 1, "text1")]
+
+
+def test_only_rows_that_share_their_key_are_grouped(spark, monkeypatch):
+    grouped, latest = [], resume.up.latest_versions
+    monkeypatch.setattr(resume.up, "latest_versions", lambda versions, keys: grouped.append(versions) or latest(versions, keys))
+    rows_of = """SELECT law, no, text, timestamp_seconds(at) AS created_at, timestamp_seconds(at) AS updated_at,
+        struct(timestamp_seconds(at) AS event_time, at AS offset) AS ord, false AS dated FROM VALUES """
+    once = ", ".join(f"('law {i}', NULL, 'once', 1)" for i in range(500))
+    twice = "('a', NULL, 'new', 3), ('a', NULL, 'old', 2), ('b', '1', 'x', 1), ('b', '2', 'y', 1)"
+    updated = resume._updated(spark.sql(f"{rows_of} {once}, {twice} AS made(law, no, text, at)"), ["law", "no"])
+    assert updated.count() == 503 and updated.where("text = 'once'").count() == 500
+    kept = updated.where("text <> 'once'").selectExpr("law", "no", "text", "unix_seconds(created_at)", "unix_seconds(updated_at)")
+    assert sorted(map(str, map(tuple, kept.collect()))) == ["('a', None, 'new', 2, 3)", "('b', '1', 'x', 1, 1)", "('b', '2', 'y', 1, 1)"]
+    assert sorted(r["text"] for r in grouped[0].collect()) == ["new", "old"]
